@@ -377,3 +377,48 @@ def synonyms_for_persons(spark, root):
     probes = (_t(spark, root, "persons").filter(F.col("surname").isNotNull())
               .select(F.lower(F.regexp_replace("surname", r"^\s+|\s+$", "")).alias("probe")))
     return E.find_synonyms(vectors, probes)
+
+
+# Streams (run here until caught up; pass trigger_seconds to the streaming functions to keep
+# them running) ------------------------------------------------------------------------------
+
+def _stream_dirs(spark, name):
+    base = work_dir(spark, name)
+    return base, os.path.join(base, "checkpoint")
+
+
+def stream_ingest(spark, root):
+    """Rows added to news by the continuous ingest after consuming the whole crawl log."""
+    from newsflow.streaming import jobs as SJ
+    base, ckpt = _stream_dirs(spark, "stream-ingest")
+    store = ArticleStore(spark, _t(spark, root, "news"), _t(spark, root, "mention_rows"), base)
+    return SJ.stream_ingest(spark, root, "crawl_pages.parquet", store, ckpt)
+
+
+def stream_crawl_status(spark, root):
+    from newsflow.streaming import jobs as SJ
+    base, ckpt = _stream_dirs(spark, "stream-crawl-status")
+    return SJ.stream_crawl_status(spark, root, "crawl_pages.parquet", base, ckpt)
+
+
+def stream_place_counts(spark, root):
+    from newsflow.streaming import jobs as SJ
+    base, ckpt = _stream_dirs(spark, "stream-place-counts")
+    return SJ.stream_place_counts(spark, root, "news.parquet", _t(spark, root, "place_phrases"),
+                                  base, ckpt)
+
+
+def stream_score_tonality(spark, root):
+    from newsflow.streaming import jobs as SJ
+    base, ckpt = _stream_dirs(spark, "stream-tonality")
+    store = ArticleStore(spark, _t(spark, root, "news"), _t(spark, root, "mention_rows"), base)
+    return SJ.stream_score_tonality(spark, root, "mention_rows.parquet", store,
+                                    _t(spark, root, "tone_weights"), ckpt)
+
+
+def stream_analyze(spark, root):
+    from newsflow.streaming import jobs as SJ
+    base, ckpt = _stream_dirs(spark, "stream-analyze")
+    store = ArticleStore(spark, _t(spark, root, "news"), _t(spark, root, "mention_rows"), base)
+    return SJ.stream_analyze(spark, root, "news.parquet", store, _t(spark, root, "place_phrases"),
+                             _t(spark, root, "stop_words"), ckpt)
