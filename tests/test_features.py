@@ -40,7 +40,8 @@ def test_parity_with_spark_ml(spark, small):
                             caseSensitive=True).transform(words)
     cv = CountVectorizer(inputCol="filtered", outputCol="tf").fit(filt)
     idf = IDF(inputCol="tf", outputCol="w").fit(cv.transform(filt))
-    want = {term: idf.idf[i] for i, term in enumerate(cv.vocabulary)}
+    idf_values = idf.idf.toArray()
+    want = {term: float(idf_values[i]) for i, term in enumerate(cv.vocabulary)}
     mine = T.filtered_tokens(news, read_table(spark, small, "stop_words"))
     mine_rows = {r.news_id: r.filtered for r in mine.collect()}
     assert mine_rows == {r.news_id: r.filtered for r in filt.collect()}
