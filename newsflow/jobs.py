@@ -42,8 +42,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "newsflow", f"{name}-{uuid.uuid4().hex}")
 
 
+# Tables whose rows carry long text: their scans are spread over all task slots.
+TEXT_TABLES = ("crawl_pages", "news", "mention_rows", "tone_labels")
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return SRC.read_table(spark, root, name)
+    df = SRC.read_table(spark, root, name)
+    return SRC.spread(df) if name in TEXT_TABLES else df
 
 
 def _store(spark: SparkSession, root: str, name: str) -> ArticleStore:

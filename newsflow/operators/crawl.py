@@ -94,3 +94,16 @@ def article_refetch_changes(crawl: DataFrame, profile: SiteProfile = DEFAULT_PRO
                     F.col("a.fetched_at").alias("first_at"),
                     F.col("b.fetched_at").alias("last_at"),
                     (F.col("b.comment_count") - F.col("a.comment_count")).alias("growth")))
+
+
+# Reference SQL (DuckDB dialect) for the crawl health job.
+CRAWL_FETCH_STATUS_SQL = """
+WITH fetches AS (SELECT DISTINCT fetch_id, url, fetched_at, status, html IS NULL AS no_html
+                 FROM crawl_pages)
+SELECT CAST(fetched_at AS DATE) AS day,
+       CASE WHEN url = 'https://vestnik-oblasti.example/online/' THEN 'listing' ELSE 'article' END
+           AS page_kind,
+       status, count(*) AS fetches, count(DISTINCT url) AS urls,
+       count(*) FILTER (WHERE no_html) AS empty_html
+FROM fetches GROUP BY 1, 2, 3
+"""

@@ -87,8 +87,10 @@ def extract_fields(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
 
     Keeps ``fetched_at`` so callers can order fetches. Does not de-duplicate.
     """
-    page = _page(fetches)
-    rec = fetches.select(
+    # The script-free page is one column, so each field reads it instead of recomputing it.
+    staged = fetches.select("fetch_id", "url", "fetched_at", _page(fetches).alias("_page"))
+    page = F.col("_page")
+    rec = staged.select(
         "fetch_id", "url", "fetched_at",
         title_expr(page, profile).alias("title"),
         parse_russian_date(raw_date_expr(page, profile)).alias("published_at"),

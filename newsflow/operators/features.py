@@ -167,3 +167,46 @@ def approx_top_terms(filtered: DataFrame, k: int = 100, capacity: int = 2000) ->
     top = est.orderBy(F.desc("count"), F.asc("term")).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.desc("count"), F.asc("term")))
                       .cast("int").alias("rank"), "term", "count")
+
+
+# Reference SQL (DuckDB dialect). Tokens follow Spark ML's Tokenizer: split the lower-cased
+# text at each single separator, drop trailing empty tokens; an all-separator text has none.
+_FILTERED_CTE = r"""
+stops AS (SELECT list(word) AS words FROM stop_words),
+low AS (SELECT news_id, lower(coalesce(text, '')) AS t FROM news),
+toks AS (
+  SELECT news_id,
+         CASE WHEN regexp_replace(t, '[ \t\n\r\f\x{0b}]+$', '') = '' AND t <> '' THEN []::VARCHAR[]
+              ELSE string_split_regex(regexp_replace(t, '[ \t\n\r\f\x{0b}]+$', ''), '[ \t\n\r\f\x{0b}]')
+         END AS tokens
+  FROM low),
+filtered AS (
+  SELECT news_id, list_filter(tokens, lambda x: NOT list_contains(stops.words, x)) AS filtered
+  FROM toks, stops),
+tf AS (
+  SELECT news_id, term, count(*) AS tf
+  FROM (SELECT news_id, unnest(filtered) AS term FROM filtered) GROUP BY 1, 2),
+totals AS (SELECT term, sum(tf) AS count, count(*) AS docs FROM tf GROUP BY 1),
+vocab AS (
+  SELECT term, row_number() OVER (ORDER BY count DESC, term) AS rank, count, docs FROM totals
+  QUALIFY rank <= 262144),
+idf AS (
+  SELECT term, docs AS df, ln(((SELECT count(*) FROM news) + 1.0) / (docs + 1.0)) AS idf FROM vocab)
+"""
+
+TERM_FREQUENCIES_SQL = "WITH " + _FILTERED_CTE + "SELECT news_id, term, tf FROM tf"
+
+VOCABULARY_SQL = ("WITH " + _FILTERED_CTE
+                  + "SELECT term, CAST(rank AS INTEGER) AS rank, count::BIGINT AS count, docs FROM vocab")
+
+DOCUMENT_FREQUENCIES_SQL = "WITH " + _FILTERED_CTE + "SELECT term, df, idf FROM idf"
+
+TF_IDF_SQL = ("WITH " + _FILTERED_CTE
+              + "SELECT news_id, term, tf, df, idf, tf * idf AS tf_idf FROM tf JOIN idf USING (term)")
+
+TOP_TERMS_PER_ARTICLE_SQL = ("WITH " + _FILTERED_CTE + """,
+w AS (SELECT news_id, term, tf * idf AS tf_idf FROM tf JOIN idf USING (term) WHERE term <> '')
+SELECT news_id, CAST(rank AS INTEGER) AS rank, term, tf_idf FROM (
+  SELECT *, row_number() OVER (PARTITION BY news_id ORDER BY tf_idf DESC, term) AS rank FROM w)
+WHERE rank <= 5
+""")

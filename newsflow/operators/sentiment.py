@@ -164,3 +164,36 @@ def fit_tone_weights(labelled: DataFrame, reg: float = 1e-4, max_iter: int = 200
     out = [(term, LABELS[c], float(coef[c, j]) if c < n_classes else 0.0)
            for j, term in enumerate(cv.vocabulary) for c in range(len(LABELS))]
     return labelled.sparkSession.createDataFrame(out, "term string, label string, weight double")
+
+
+# Reference SQL (DuckDB dialect) for mention scoring.
+_SCORES_CTE = r"""
+w AS (SELECT lower(term) AS term, label, sum(weight) AS weight FROM tone_weights GROUP BY 1, 2),
+labels AS (SELECT unnest(['positive', 'negative', 'neutral', 'speech', 'skip']) AS label),
+toks AS (
+  SELECT mention_id, unnest(regexp_extract_all(lower(sentence), '[\p{L}\p{N}]+')) AS term
+  FROM mention_rows),
+known AS (SELECT t.mention_id, t.term FROM toks t WHERE t.term IN (SELECT term FROM w)),
+nk AS (SELECT mention_id, count(*) AS n FROM known GROUP BY 1),
+sums AS (
+  SELECT k.mention_id, w.label, sum(w.weight) AS sw FROM known k JOIN w USING (term) GROUP BY 1, 2),
+logit AS (
+  SELECT m.mention_id, l.label,
+         CASE WHEN nk.n IS NULL THEN 0.0 ELSE coalesce(s.sw, 0.0) / nk.n END AS z
+  FROM mention_rows m CROSS JOIN labels l
+  LEFT JOIN nk ON nk.mention_id = m.mention_id
+  LEFT JOIN sums s ON s.mention_id = m.mention_id AND s.label = l.label),
+mx AS (SELECT mention_id, label, z, max(z) OVER (PARTITION BY mention_id) AS top FROM logit),
+scores AS (
+  SELECT mention_id, label, exp(z - top) / sum(exp(z - top)) OVER (PARTITION BY mention_id) AS score
+  FROM mx)
+"""
+
+SENTIMENT_SCORES_SQL = "WITH " + _SCORES_CTE + "SELECT mention_id, label, score FROM scores"
+
+SENTIMENT_TOP_K_SQL = ("WITH " + _SCORES_CTE + """
+SELECT mention_id, CAST(rank AS INTEGER) AS rank, label, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY mention_id ORDER BY score DESC, label) AS rank
+  FROM scores)
+WHERE rank <= 4
+""")

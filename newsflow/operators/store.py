@@ -77,3 +77,55 @@ def comment_count_monthly(news: DataFrame) -> DataFrame:
                  (F.sum("comment_count") / F.count("*")).cast("double").alias("mean_comments"),
                  F.count(F.when(F.col("comment_count") == 0, 1)).alias("no_comments"),
                  F.max("comment_count").alias("max_comments")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the jobs above.
+
+# White space stripped from both ends of a sentence: Unicode white space as in str.strip().
+STRIP_CLASS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
+
+DEDUPE_NEWS_STORE_SQL = """
+SELECT news_id, url, title, published_at, text, comment_count, is_analyzed, copies
+FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY news_id) AS rn,
+             count(*) OVER (PARTITION BY url) AS copies
+      FROM news)
+WHERE rn = 1
+"""
+
+PENDING_ROWS_SQL = """
+SELECT 'news' AS source, news_id AS id FROM news WHERE is_analyzed = false
+UNION ALL
+SELECT 'mention_rows' AS source, mention_id AS id FROM mention_rows WHERE is_analyzed = false
+"""
+
+MARK_ANALYZED_SQL = """
+SELECT news_id, url, title, published_at, text, comment_count,
+       CASE WHEN is_analyzed = false THEN true ELSE is_analyzed END AS is_analyzed
+FROM news
+"""
+
+MENTION_BACKLOG_SQL = f"""
+SELECT kind, count(*) AS rows,
+       count(*) FILTER (WHERE is_analyzed = false) AS pending,
+       count(*) FILTER (WHERE is_analyzed IS NULL) AS unflagged,
+       count(*) FILTER (WHERE is_analyzed AND tonality IS NOT NULL) AS scored,
+       count(*) FILTER (WHERE is_analyzed AND tonality IS NULL) AS flagged_unscored,
+       count(*) - count(DISTINCT (news_id,
+           regexp_replace(sentence, '^{STRIP_CLASS}+|{STRIP_CLASS}+$', '', 'g'))) AS duplicate_rows
+FROM mention_rows
+GROUP BY kind
+"""
+
+COMMENT_COUNT_MONTHLY_SQL = """
+WITH articles AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY news_id) AS rn FROM news)
+  WHERE rn = 1)
+SELECT strftime(published_at, '%Y-%m') AS month, count(*) AS articles,
+       sum(comment_count)::BIGINT AS total_comments,
+       sum(comment_count) / count(*) AS mean_comments,
+       count(*) FILTER (WHERE comment_count = 0) AS no_comments,
+       max(comment_count) AS max_comments
+FROM articles GROUP BY 1
+"""
+
+SCAN_CORPUS_SQL = "SELECT news_id, text FROM news"
