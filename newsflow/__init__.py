@@ -11,4 +11,4 @@ Every step is a DataFrame -> DataFrame function built from Spark SQL expressions
 ``pyspark.ml``; the streaming variants run the same functions inside ``foreachBatch``.
 """
 
-__all__ = ["schemas", "profile"]
+__all__ = ["schemas", "sites"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsflow.operators.extract import (article_fetches, comment_count_expr, listing_fetches,
                                         listing_links, raw_counter_expr, _page)
-from newsflow.profile import DEFAULT_PROFILE, SiteProfile
+from newsflow.sites import DEFAULT_PROFILE, SiteProfile
 
 
 def known_urls(links: DataFrame, news: DataFrame) -> DataFrame:

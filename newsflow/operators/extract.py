@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions import html as H
 from newsflow.functions.dates import parse_russian_date
-from newsflow.profile import DEFAULT_PROFILE, SiteProfile
+from newsflow.sites import DEFAULT_PROFILE, SiteProfile
 
 
 def article_fetches(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -125,3 +125,85 @@ def listing_links(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
                              F.replace(href, F.lit(profile.href_strip), F.lit(""))).alias("url"))
             .filter(F.col("url").isNotNull())
             .dropDuplicates(["fetch_id", "item_no"]))
+
+
+# Reference SQL (DuckDB dialect, RE2 regular expressions) for the article extractors.
+_STRIP = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
+
+
+def _text_sql(inner: str) -> str:
+    """SQL of an element's text: tags removed, entities decoded, outer white space stripped."""
+    out = f"regexp_replace({inner}, '<[^>]*>', '', 'g')"
+    for entity, char in (("&nbsp;", "chr(160)"), ("&quot;", "'\"'"), ("&#39;", "''''"),
+                         ("&apos;", "''''"), ("&lt;", "'<'"), ("&gt;", "'>'"), ("&amp;", "'&'")):
+        out = f"replace({out}, '{entity}', {char})"
+    return f"regexp_replace({out}, '^{_STRIP}+|{_STRIP}+$', '', 'g')"
+
+
+def _first_sql(tag: str, cls: str) -> str:
+    pattern = rf"(?is)<{tag}\b[^>]*?\sclass\s*=\s*\"{cls}\"[^>]*>(.*?)</{tag}\s*>"
+    return (f"CASE WHEN regexp_matches(page, '{pattern}') "
+            f"THEN {_text_sql(f'regexp_extract(page, {chr(39)}{pattern}{chr(39)}, 1)')} END")
+
+
+_ARTICLE_PAGES_SQL = r"""
+pages AS (
+  SELECT DISTINCT fetch_id, url,
+         regexp_replace(html, '(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->', '', 'g')
+             AS page
+  FROM crawl_pages
+  WHERE status = 200 AND html IS NOT NULL AND url <> 'https://vestnik-oblasti.example/online/')"""
+
+_DATE_SQL = r"""
+CASE WHEN regexp_full_match(raw, '([0-9]{1,2}) (января|февраля|марта|апреля|мая|июня|июля|августа|сентября|октября|ноября|декабря) ([0-9]{4}) ([0-9]{1,2}):([0-9]{2})')
+THEN try_strptime(
+  regexp_extract(raw, '^[0-9]+ [^ ]+ ([0-9]{4})', 1) || '-' ||
+  lpad(CAST(list_position(['января', 'февраля', 'марта', 'апреля', 'мая', 'июня', 'июля', 'августа',
+                           'сентября', 'октября', 'ноября', 'декабря'],
+                          regexp_extract(raw, '^[0-9]+ ([^ ]+)', 1)) AS VARCHAR), 2, '0') || '-' ||
+  lpad(regexp_extract(raw, '^([0-9]+)', 1), 2, '0') || ' ' ||
+  lpad(regexp_extract(raw, ' ([0-9]+):', 1), 2, '0') || ':' || regexp_extract(raw, ':([0-9]+)$', 1),
+  '%Y-%m-%d %H:%M') END"""
+
+_COUNT_SQL = r"""
+CASE WHEN raw = 'Комментировать' THEN 0
+     WHEN regexp_full_match(raw, 'Комментарии \(([0-9]+)\)')
+     THEN TRY_CAST(regexp_extract(raw, '\(([0-9]+)\)', 1) AS INTEGER) END"""
+
+_PARAGRAPHS_SQL = (r"""
+list_transform(
+  list_filter(
+    string_split_regex(
+      coalesce(nullif(regexp_extract(page, '(?is)<article\b.*?(?:</article\s*>|$)', 0), ''), page),
+      '(?i)<p\b')[2:],
+    lambda x: regexp_matches(x, '(?s)^[^>]*?\sclass\s*=\s*"txt-Para k9Tz"[^>]*>')),
+  lambda x: """ + _text_sql(r"regexp_extract(x, '(?is)^[^>]*>(.*?)(?:</p\s*>|</article\s*>|$)', 1)") + ")")
+
+ARTICLE_TITLES_SQL = ("WITH " + _ARTICLE_PAGES_SQL + "\nSELECT fetch_id, url, "
+                      + _first_sql("h1", "hdr-Title q7Lm") + " AS title FROM pages")
+
+ARTICLE_DATES_SQL = ("WITH " + _ARTICLE_PAGES_SQL + ",\nr AS (SELECT fetch_id, url, "
+                     + _first_sql("time", "hdr-Time r2Vx") + " AS raw FROM pages)\n"
+                     + "SELECT fetch_id, url, raw, " + _DATE_SQL + " AS published_at FROM r")
+
+ARTICLE_COMMENT_COUNTS_SQL = ("WITH " + _ARTICLE_PAGES_SQL + ",\nr AS (SELECT fetch_id, url, "
+                              + _first_sql("span", "cmt-Btn cmt-Text w4Qa") + " AS raw FROM pages)\n"
+                              + "SELECT fetch_id, url, raw, " + _COUNT_SQL + " AS comment_count FROM r")
+
+ARTICLE_BODIES_SQL = ("WITH " + _ARTICLE_PAGES_SQL + ",\np AS (SELECT fetch_id, url, "
+                      + _PARAGRAPHS_SQL + " AS ps FROM pages)\n"
+                      + "SELECT fetch_id, url, CAST(len(ps) AS INTEGER) AS paragraphs, "
+                      + "array_to_string(ps, '') AS text FROM p")
+
+EXTRACT_ARTICLES_SQL = ("WITH " + _ARTICLE_PAGES_SQL + ",\nf AS (SELECT fetch_id, url, "
+                        + _first_sql("h1", "hdr-Title q7Lm") + " AS title, "
+                        + _first_sql("time", "hdr-Time r2Vx") + " AS raw, "
+                        + _first_sql("span", "cmt-Btn cmt-Text w4Qa") + " AS cnt, "
+                        + _PARAGRAPHS_SQL + " AS ps FROM pages),\n"
+                        + "g AS (SELECT fetch_id, url, title, " + _DATE_SQL + " AS published_at, "
+                        + "array_to_string(ps, '') AS text, "
+                        + _COUNT_SQL.replace("raw", "cnt") + " AS comment_count FROM f)\n"
+                        + """SELECT fetch_id, url, title, published_at, text, comment_count,
+       CASE WHEN title IS NULL THEN 'title' WHEN published_at IS NULL THEN 'date'
+            WHEN comment_count IS NULL THEN 'comments' END AS error
+FROM g""")

@@ -114,10 +114,12 @@ def approx_distinct_terms(news: DataFrame, stop_words: DataFrame, rsd: float = 0
     HyperLogLog++ sketches are merged map-side, so one pass with no per-term shuffle serves
     both the monthly rows and the total (grouping sets).
     """
-    toks = (remove_stop_words(tokenize(news), stop_list(stop_words))
-            .join(news.select("news_id", F.date_format("published_at", "yyyy-MM").alias("month")),
-                  "news_id")
-            .select("month", F.explode("filtered").alias("term")))
+    stops = stop_list(stop_words)
+    stop_arr = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
+    toks = news.select(
+        F.date_format("published_at", "yyyy-MM").alias("month"),
+        F.explode(F.filter(ml_tokens(F.col("text")),
+                           lambda t: ~F.array_contains(stop_arr, t))).alias("term"))
     return (toks.rollup("month").agg(F.approx_count_distinct("term", rsd).alias("distinct_terms"),
                                      F.grouping("month").alias("g"))
             .select(F.when(F.col("g") == 1, F.lit("all")).otherwise(F.col("month")).alias("period"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newsflow import schemas
 from newsflow.functions.ordered import exclusive_running_total
-from newsflow.profile import DEFAULT_PROFILE, SiteProfile
+from newsflow.sites import DEFAULT_PROFILE, SiteProfile
 
 
 def table_path(root: str, name: str) -> str:
