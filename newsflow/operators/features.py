@@ -13,7 +13,7 @@ empty documents counted in N.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.html import ustrip
@@ -32,11 +32,15 @@ def stop_list(stop_words: DataFrame, max_words: int = 100_000) -> list[str]:
     return sorted({w for w in bounded_values(stop_words, "word", max_words) if w is not None})
 
 
+def without_stops(tokens: Column, stops: list[str]) -> Column:
+    """Tokens not equal to a stop word; order, repeats and empty tokens are kept."""
+    stop_arr = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
+    return F.filter(tokens, lambda t: ~F.array_contains(stop_arr, t))
+
+
 def remove_stop_words(tokens: DataFrame, stops: list[str]) -> DataFrame:
     """Drop tokens equal to a stop word; order, repeats and empty tokens are kept."""
-    stop_arr = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
-    return tokens.select("news_id", F.filter("tokens", lambda t: ~F.array_contains(stop_arr, t))
-                         .alias("filtered"))
+    return tokens.select("news_id", without_stops(F.col("tokens"), stops).alias("filtered"))
 
 
 def filtered_tokens(news: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -114,12 +118,9 @@ def approx_distinct_terms(news: DataFrame, stop_words: DataFrame, rsd: float = 0
     HyperLogLog++ sketches are merged map-side, so one pass with no per-term shuffle serves
     both the monthly rows and the total (grouping sets).
     """
-    stops = stop_list(stop_words)
-    stop_arr = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
-    toks = news.select(
-        F.date_format("published_at", "yyyy-MM").alias("month"),
-        F.explode(F.filter(ml_tokens(F.col("text")),
-                           lambda t: ~F.array_contains(stop_arr, t))).alias("term"))
+    toks = news.select(F.date_format("published_at", "yyyy-MM").alias("month"),
+                       F.explode(without_stops(ml_tokens(F.col("text")), stop_list(stop_words)))
+                       .alias("term"))
     return (toks.rollup("month").agg(F.approx_count_distinct("term", rsd).alias("distinct_terms"),
                                      F.grouping("month").alias("g"))
             .select(F.when(F.col("g") == 1, F.lit("all")).otherwise(F.col("month")).alias("period"),
