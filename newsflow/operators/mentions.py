@@ -200,8 +200,13 @@ def route_mentions(facts: DataFrame) -> DataFrame:
 
 
 def mentions_of(news: DataFrame, phrases: DataFrame):
-    """Sentences, place matches and names of the given articles, for callers that need several."""
+    """Sentences, place matches and names of the given articles, for callers that need several.
+
+    The place matches feed both the name-overlap check and every consumer of the places, so
+    they are checkpointed once (a small table, written to the session's checkpoint folder):
+    both consumers then read the same rows and the matching is not recomputed.
+    """
     sents = split_sentences(news)
-    places = place_mentions(sents, phrases)
+    places = place_mentions(sents, phrases).checkpoint()
     names = person_mentions(sents, places)
     return sents, places, names
