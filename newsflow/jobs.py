@@ -427,3 +427,9 @@ def stream_analyze(spark, root):
     store = ArticleStore(spark, _t(spark, root, "news"), _t(spark, root, "mention_rows"), base)
     return SJ.stream_analyze(spark, root, "news.parquet", store, _t(spark, root, "place_phrases"),
                              _t(spark, root, "stop_words"), ckpt)
+
+
+def approx_synonyms(spark, root):
+    """Approximate two nearest words of every word of the fitted embedding."""
+    _, vectors = _vectors(spark, root)
+    return E.approx_synonyms(vectors)
