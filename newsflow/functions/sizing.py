@@ -10,7 +10,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only when the table is proven to hold at most ``max_rows`` rows.
 
     Otherwise the table is returned as is and the optimizer (with adaptive execution) picks a
-    shuffle join. Use for reference tables such as the gazetteer or weights, whose size does
+    shuffle join. Use for lookup tables such as the gazetteer or weights, whose size does
     not grow with the corpus but is not bounded by the code either.
     """
     n = df.limit(max_rows + 1).count()
@@ -18,7 +18,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def bounded_values(df: DataFrame, column: str, max_rows: int) -> list:
-    """Collect one column of a small reference table, refusing tables above ``max_rows`` rows."""
+    """Collect one column of a small lookup table, refusing tables above ``max_rows`` rows."""
     rows = df.select(column).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"{column}: more than {max_rows} values; too large to ship to every task")

@@ -96,7 +96,7 @@ def article_refetch_changes(crawl: DataFrame, profile: SiteProfile = DEFAULT_PRO
                     (F.col("b.comment_count") - F.col("a.comment_count")).alias("growth")))
 
 
-# Reference SQL (DuckDB dialect) for the crawl health job.
+# Result SQL (DuckDB dialect) for the crawl health job.
 CRAWL_FETCH_STATUS_SQL = """
 WITH fetches AS (SELECT DISTINCT fetch_id, url, fetched_at, status, html IS NULL AS no_html
                  FROM crawl_pages)

@@ -127,7 +127,7 @@ def listing_links(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
             .dropDuplicates(["fetch_id", "item_no"]))
 
 
-# Reference SQL (DuckDB dialect, RE2 regular expressions) for the article extractors.
+# Result SQL (DuckDB dialect, RE2 regular expressions) for the article extractors.
 _STRIP = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
 
 

@@ -28,7 +28,7 @@ def tokenize(news: DataFrame) -> DataFrame:
 
 
 def stop_list(stop_words: DataFrame, max_words: int = 100_000) -> list[str]:
-    """The stop list as values: a small reference list shipped with each task's code."""
+    """The stop list as values: a small lookup list shipped with each task's code."""
     return sorted({w for w in bounded_values(stop_words, "word", max_words) if w is not None})
 
 
@@ -172,7 +172,7 @@ def approx_top_terms(filtered: DataFrame, k: int = 100, capacity: int = 2000) ->
                       .cast("int").alias("rank"), "term", "count")
 
 
-# Reference SQL (DuckDB dialect). Tokens follow Spark ML's Tokenizer: split the lower-cased
+# Result SQL (DuckDB dialect). Tokens follow Spark ML's Tokenizer: split the lower-cased
 # text at each single separator, drop trailing empty tokens; an all-separator text has none.
 _FILTERED_CTE = r"""
 stops AS (SELECT list(word) AS words FROM stop_words),

@@ -166,7 +166,7 @@ def fit_tone_weights(labelled: DataFrame, reg: float = 1e-4, max_iter: int = 200
     return labelled.sparkSession.createDataFrame(out, "term string, label string, weight double")
 
 
-# Reference SQL (DuckDB dialect) for mention scoring.
+# Result SQL (DuckDB dialect) for mention scoring.
 _SCORES_CTE = r"""
 w AS (SELECT lower(term) AS term, label, sum(weight) AS weight FROM tone_weights GROUP BY 1, 2),
 labels AS (SELECT unnest(['positive', 'negative', 'neutral', 'speech', 'skip']) AS label),

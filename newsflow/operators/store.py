@@ -79,7 +79,7 @@ def comment_count_monthly(news: DataFrame) -> DataFrame:
                  F.max("comment_count").alias("max_comments")))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the jobs above.
+# Result SQL (DuckDB dialect, tables as views under their names) for the jobs above.
 
 # White space stripped from both ends of a sentence: Unicode white space as in str.strip().
 STRIP_CLASS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"

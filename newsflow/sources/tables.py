@@ -83,7 +83,7 @@ def scan_text_lines(news: DataFrame, partitions: int = 8) -> DataFrame:
                     F.regexp_replace("text", r"(?:\r\n|\r|\n)$", "").alias("text")))
 
 
-# Reference SQL (DuckDB dialect) for the scans above.
+# Result SQL (DuckDB dialect) for the scans above.
 SCAN_PERSONS_SQL = "SELECT person_id, surname FROM persons WHERE surname IS NOT NULL"
 
 SCAN_PAGES_SQL = """
