@@ -186,6 +186,13 @@ def place_mentions(spark, root):
     return places.select(*M.SENTENCE_KEY, "token_no", "phrase_id", "place")
 
 
+def place_mentions_full_morphology(spark, root):
+    """Place matches in every form the stemmer or a fleeting vowel explains."""
+    sents = M.split_sentences(_t(spark, root, "news"))
+    return (M.place_mentions_any_form(sents, _t(spark, root, "place_phrases"))
+            .select(*M.SENTENCE_KEY, "token_no", "phrase_id", "place"))
+
+
 def person_mentions(spark, root):
     _, _, names = _mentions(spark, root)
     return names.select(*M.SENTENCE_KEY, "word_no", "person")

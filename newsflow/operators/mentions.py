@@ -37,14 +37,34 @@ def gazetteer_stems(phrases: DataFrame) -> DataFrame:
                     F.size("stems").alias("n")))
 
 
-def place_mentions(sents: DataFrame, phrases: DataFrame, max_phrase_rows: int = 1_000_000) -> DataFrame:
+def phrase_variants(phrases: DataFrame) -> DataFrame:
+    """Gazetteer stems plus forms with a fleeting vowel dropped (рынок -> рынк, as in 'рынке').
+
+    A phrase word whose stem ends in consonant + о/е/ё + consonant also matches without that
+    vowel; a phrase of n words has at most 2^n variants, all under the same phrase_id.
+    """
+    fleeting = r"^(.*[^аеёиоуыэюя])[оеё]([^аеёиоуыэюяьй])$"
+    options = F.transform(
+        "stems", lambda st: F.array_distinct(F.array(st, F.regexp_replace(st, fleeting, "$1$2"))))
+    product = F.aggregate(
+        options, F.array(F.array().cast("array<string>")),
+        lambda acc, opts: F.flatten(F.transform(acc, lambda a: F.transform(
+            opts, lambda o: F.concat(a, F.array(o))))))
+    return (gazetteer_stems(phrases)
+            .select("phrase_id", "place", F.explode(product).alias("stems"))
+            .select("phrase_id", "place", "stems", F.col("stems")[0].alias("first"),
+                    F.size("stems").alias("n")))
+
+
+def place_mentions(sents: DataFrame, phrases: DataFrame, max_phrase_rows: int = 1_000_000,
+                   gazetteer: DataFrame | None = None) -> DataFrame:
     """Gazetteer matches in every sentence, in any inflection the stemmer folds.
 
     Returns ``(news_id, sentence_no, token_no, phrase_id, place, n, sentence)``; ``n`` is the
     match length in tokens. Per start the longest phrase wins, and a match starting inside
     one kept earlier in the sentence is dropped.
     """
-    gaz = gazetteer_stems(phrases)
+    gaz = gazetteer if gazetteer is not None else gazetteer_stems(phrases)
     width = gaz.agg(F.max("n")).first()[0] or 1
     stemmed = sents.select(*SENTENCE_KEY, "sentence", stem_tokens(F.col("sentence")).alias("stems"))
     windows = F.transform(
@@ -199,6 +219,11 @@ def route_mentions(facts: DataFrame) -> DataFrame:
             .select(*SENTENCE_KEY, "kind", "sentence"))
 
 
+def place_mentions_any_form(sents: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Place matches that also accept fleeting-vowel forms of the gazetteer words."""
+    return place_mentions(sents, phrases, gazetteer=phrase_variants(phrases))
+
+
 def mentions_of(news: DataFrame, phrases: DataFrame):
     """Sentences, place matches and names of the given articles, for callers that need several.
 

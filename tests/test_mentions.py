@@ -65,3 +65,16 @@ def test_against_brute_force(spark, odd):
     want_p = {(k[0], k[1], tok, pid) for k, s in want_s.items() for tok, pid, _ in brute.place_matches(s, gaz)}
     got_p = {(r.news_id, r.sentence_no, r.token_no, r.phrase_id) for r in places.collect()}
     assert got_p == want_p
+
+
+def test_fleeting_vowels(spark):
+    # Made-up sentences with oblique forms whose stem loses a vowel.
+    news = spark.createDataFrame([(1, "Мы были на Центральном рынке. В старом углу темно. Рынок закрыт.")],
+                                 "news_id long, text string")
+    phrases = spark.createDataFrame([(1, "places", "центральный рынок"), (2, "places", "старый угол"),
+                                     (3, "places", "рынок")], "phrase_id long, kind string, phrase string")
+    sents = M.split_sentences(news)
+    plain = {(r.sentence_no, r.place) for r in M.place_mentions(sents, phrases).collect()}
+    anyform = {(r.sentence_no, r.token_no, r.place) for r in M.place_mentions_any_form(sents, phrases).collect()}
+    assert plain == {(3, "рынок")}
+    assert anyform == {(1, 4, "центральный рынок"), (2, 2, "старый угол"), (3, 1, "рынок")}
