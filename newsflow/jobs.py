@@ -198,6 +198,12 @@ def person_mentions(spark, root):
     return names.select(*M.SENTENCE_KEY, "word_no", "person")
 
 
+def person_names_full_morphology(spark, root):
+    """Person names in any case form with their dictionary form (dictionary learnt from news)."""
+    sents, places, _ = _mentions(spark, root)
+    return M.person_names_any_form(sents, places, _t(spark, root, "persons"))
+
+
 def person_place_facts(spark, root):
     _, places, names = _mentions(spark, root)
     return M.person_place_facts(names, places)

@@ -13,10 +13,11 @@ Grammar-based extraction is restated as set operations:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.sizing import broadcast_if_small
+from newsflow.functions.html import ustrip
 from newsflow.functions.text import sentences, stem_tokens
 
 SENTENCE_KEY = ["news_id", "sentence_no"]
@@ -235,3 +236,123 @@ def mentions_of(news: DataFrame, phrases: DataFrame):
     places = place_mentions(sents, phrases).checkpoint()
     names = person_mentions(sents, places)
     return sents, places, names
+
+
+# Regular case forms of Russian names, as (lemma ending, form ending) pairs: the form is the
+# lemma with that ending replaced. Adjectival names first (-ий, -ый, -ой, -ая), then feminine
+# -а / -я, then -й / -ь, then names ending in a consonant (empty lemma ending).
+NAME_CASE_ENDINGS = (
+    ("ий", "ого"), ("ий", "ому"), ("ий", "им"), ("ий", "ом"),
+    ("ый", "ого"), ("ый", "ому"), ("ый", "ым"), ("ый", "ом"),
+    ("ой", "ого"), ("ой", "ому"), ("ой", "ым"), ("ой", "ом"),
+    ("ая", "ой"), ("ая", "ую"),
+    ("а", "ы"), ("а", "и"), ("а", "е"), ("а", "у"), ("а", "ой"), ("а", "ою"),
+    ("я", "и"), ("я", "е"), ("я", "ю"), ("я", "ей"), ("я", "ею"),
+    ("й", "я"), ("й", "ю"), ("й", "ем"), ("й", "е"),
+    ("ь", "я"), ("ь", "ю"), ("ь", "ем"), ("ь", "е"),
+    ("", "а"), ("", "у"), ("", "ом"), ("", "ым"), ("", "е"),
+)
+
+
+def name_forms(lemma: Column) -> Column:
+    """Lower-case forms of a name: itself and its regular case forms.
+
+    Names in -ых, -их, -о and -ко do not decline. A consonant-final rule applies only when the
+    lemma ends in a consonant, and each vowel-final rule only to its own ending.
+    """
+    low = F.lower(lemma)
+    forms = [low]
+    for old, new in NAME_CASE_ENDINGS:
+        if old:
+            cond = low.endswith(old) & ~low.rlike(r"(?:ых|их)$")
+            if old in ("а", "я"):
+                cond = cond & ~low.endswith("ая")
+            if old == "й":
+                cond = cond & ~low.rlike(r"(?:ий|ый|ой)$")
+            base = F.substr(low, F.lit(1), F.length(low) - len(old))
+        else:
+            cond = low.rlike(r"[бвгджзклмнпрстфхцчшщ]$")
+            base = low
+        forms.append(F.when(cond, F.concat(base, F.lit(new))))
+    return F.array_compact(F.array_distinct(F.array(*forms)))
+
+
+def name_dictionary(names: DataFrame, persons: DataFrame) -> DataFrame:
+    """``(form, lemma, tracked)``: every written form of a known name and its dictionary form.
+
+    Known names are the words of recognised full names plus the tracked surnames (as listed,
+    first letter capitalised). A form that is a case form of another known name maps to that
+    name rather than to itself (so 'Ольгой' maps to 'Ольга' once 'Ольга' is known).
+    """
+    seen = (names.select(F.explode(F.split("person", " ")).alias("lemma"))
+            .filter(~F.col("lemma").rlike(r"^\p{Lu}\.$"))
+            .distinct().withColumn("tracked", F.lit(False)))
+    listed = (persons.filter(F.col("surname").isNotNull())
+              .select(ustrip(F.col("surname")).alias("s")).filter(F.col("s") != "")
+              .select(F.concat(F.upper(F.substring("s", 1, 1)), F.substring("s", 2, 1 << 20)).alias("lemma"),
+                      F.lit(True).alias("tracked")))
+    lemmas = (listed.unionByName(seen).groupBy("lemma").agg(F.max("tracked").alias("tracked")))
+    forms = lemmas.select("lemma", "tracked", F.explode(name_forms(F.col("lemma"))).alias("form"))
+    # Prefer a mapping to another name over the identity mapping; ties by the lemma.
+    pick = F.min(F.struct((F.lower("lemma") == F.col("form")).alias("identity"), "lemma", "tracked"))
+    return forms.groupBy("form").agg(pick.alias("p")).select(
+        "form", F.col("p.lemma").alias("lemma"), F.col("p.tracked").alias("tracked"))
+
+
+def person_names_any_form(sents: DataFrame, places: DataFrame, persons: DataFrame,
+                          max_dictionary_rows: int = 5_000_000) -> DataFrame:
+    """Person names in any case form, each with its dictionary form.
+
+    Full names come from the capitalisation rules of ``person_mentions``; in addition a single
+    capitalised word that is a form of a tracked surname is a name (so 'Харшумовой' and
+    'Харшумова' both count), unless it lies inside a full name or a place. Every name word is
+    mapped to its dictionary form through ``name_dictionary``, built from the corpus itself.
+    Returns ``(news_id, sentence_no, word_no, person, form)``: ``person`` in dictionary form,
+    ``form`` as written.
+    """
+    full = person_mentions(sents, places)
+    dictionary = broadcast_if_small(name_dictionary(full, persons), max_dictionary_rows)
+    words = F.regexp_extract_all(F.col("sentence"), F.lit(r"(\S+)(\s*)"), 1)
+    cap = (sents.select(*SENTENCE_KEY, F.posexplode(words).alias("pos", "w"))
+           .select(*SENTENCE_KEY, (F.col("pos") + 1).cast("int").alias("word_no"),
+                   F.regexp_replace("w", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "").alias("written"))
+           .filter(F.col("written").rlike(_NAME_WORD)))
+    lone = (cap.join(dictionary.filter("tracked"), F.lower(cap["written"]) == dictionary["form"])
+            .select(*SENTENCE_KEY, "word_no", F.col("written").alias("form"),
+                    F.col("lemma").alias("person")))
+    spans = full.select(*SENTENCE_KEY, F.col("word_no").alias("s"),
+                        (F.col("word_no") + F.size(F.split("person", " ")) - 1).alias("e"))
+    inside = ((F.col("l.news_id") == F.col("f.news_id")) & (F.col("l.sentence_no") == F.col("f.sentence_no"))
+              & (F.col("l.word_no") >= F.col("f.s")) & (F.col("l.word_no") <= F.col("f.e")))
+    lone = lone.alias("l").join(spans.alias("f"), inside, "left_anti")
+    lone = person_mentions_overlap_free(lone, sents, places)
+    parts = (full.select(*SENTENCE_KEY, "word_no", F.col("person").alias("form"),
+                         F.posexplode(F.split("person", " ")).alias("i", "w"))
+             .join(dictionary.select(F.col("form").alias("_f"), "lemma"),
+                   F.lower(F.col("w")) == F.col("_f"), "left")
+             .withColumn("lw", F.when(F.col("w").rlike(r"^\p{Lu}\.$"), F.col("w"))
+                         .otherwise(F.coalesce("lemma", "w"))))
+    # A surname written in -а/-я after a feminine first name is itself nominative (Ольга
+    # Гуджурева), not a case form of a masculine surname.
+    agree = F.expr("""transform(ws, (x, k) -> if(k = size(ws) - 1 AND size(ws) > 1
+                                           AND ws[0].lw RLIKE '[ая]$' AND x.w RLIKE '[ая]$',
+                                           x.w, x.lw))""")
+    normal = (parts.groupBy(*SENTENCE_KEY, "word_no", "form")
+              .agg(F.sort_array(F.collect_list(F.struct("i", "w", "lw"))).alias("ws"))
+              .select(*SENTENCE_KEY, "word_no", "form", F.array_join(agree, " ").alias("person")))
+    return normal.unionByName(lone.select(*SENTENCE_KEY, "word_no", "person", "form")) \
+        .select(*SENTENCE_KEY, "word_no", "person", "form")
+
+
+def person_mentions_overlap_free(lone: DataFrame, sents: DataFrame, places: DataFrame) -> DataFrame:
+    """Drop single-word names that fall inside a place match (token positions compared)."""
+    with_tok = (lone.join(sents.select(*SENTENCE_KEY, "sentence"), SENTENCE_KEY)
+                .withColumn("tok", F.size(F.regexp_extract_all(
+                    F.array_join(F.slice(F.regexp_extract_all("sentence", F.lit(r"(\S+)"), 1), 1,
+                                         F.greatest(F.col("word_no") - 1, F.lit(0))), " "),
+                    F.lit(r"[\p{L}\p{N}]+"), 0)) + 1)
+                .drop("sentence"))
+    p = places.select(*SENTENCE_KEY, "token_no", "n").alias("p")
+    cond = ((F.col("c.news_id") == F.col("p.news_id")) & (F.col("c.sentence_no") == F.col("p.sentence_no"))
+            & (F.col("c.tok") >= F.col("p.token_no")) & (F.col("c.tok") <= F.col("p.token_no") + F.col("p.n") - 1))
+    return with_tok.alias("c").join(p, cond, "left_anti").drop("tok")

@@ -78,3 +78,22 @@ def test_fleeting_vowels(spark):
     anyform = {(r.sentence_no, r.token_no, r.place) for r in M.place_mentions_any_form(sents, phrases).collect()}
     assert plain == {(3, "рынок")}
     assert anyform == {(1, 4, "центральный рынок"), (2, 2, "старый угол"), (3, 1, "рынок")}
+
+
+def test_names_in_any_form(spark):
+    # Made-up sentences: a full name in nominative and instrumental case, a lone tracked
+    # surname in the genitive, a surname that is part of a place name, and an indeclinable one.
+    news = spark.createDataFrame([(1, "Ольга Харшумова приехала. Встреча с Ольгой Харшумовой прошла. "
+                                      "Харшумовой сообщили новость. Дом Харшумова закрыт. "
+                                      "Сергей Парсавых выступил. Парсавых ушёл.")],
+                                 "news_id long, text string")
+    persons = spark.createDataFrame([(1, "Харшумова "), (2, "харшумова"), (3, None), (4, "Парсавев")],
+                                    "person_id long, surname string")
+    phrases = spark.createDataFrame([(1, "places", "дом харшумова")], "phrase_id long, kind string, phrase string")
+    sents, places, _ = M.mentions_of(news, phrases)
+    got = {(r.sentence_no, r.word_no, r.person, r.form)
+           for r in M.person_names_any_form(sents, places, persons).collect()}
+    assert got == {(1, 1, "Ольга Харшумова", "Ольга Харшумова"),
+                   (2, 3, "Ольга Харшумова", "Ольгой Харшумовой"),
+                   (3, 1, "Харшумова", "Харшумовой"),
+                   (5, 1, "Сергей Парсавых", "Сергей Парсавых")}
