@@ -107,3 +107,65 @@ SELECT CAST(fetched_at AS DATE) AS day,
        count(*) FILTER (WHERE no_html) AS empty_html
 FROM fetches GROUP BY 1, 2, 3
 """
+
+
+# Listing links in SQL: items split at each item's opening tag and cut at the first </div>;
+# an item's link is the href of its second <a>, with '/online/' removed, after the listing URL.
+_LINKS_CTE = r"""
+listings AS (
+  SELECT DISTINCT fetch_id, fetched_at,
+         regexp_replace(html, '(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->', '', 'g')
+             AS page
+  FROM crawl_pages
+  WHERE status = 200 AND html IS NOT NULL AND url = 'https://vestnik-oblasti.example/online/'),
+items AS (
+  SELECT fetch_id, fetched_at, unnest(generate_series(1, len(pieces) - 1)) AS item_no,
+         unnest(pieces[2:]) AS piece
+  FROM (SELECT fetch_id, fetched_at,
+               string_split_regex(page, '(?i)<div\b[^>]*?\sclass\s*=\s*"dg-Item x5Rt"[^>]*>') AS pieces
+        FROM listings)),
+anchors AS (
+  SELECT fetch_id, fetched_at, item_no,
+         regexp_extract_all(regexp_extract(piece, '(?is)^(.*?)(?:</div\s*>|$)', 1),
+                            '(?i)<a\b([^>]*)>', 1) AS attrs
+  FROM items),
+links AS (
+  SELECT fetch_id, CAST(item_no AS INTEGER) AS item_no, fetched_at,
+         'https://vestnik-oblasti.example/online/'
+           || replace(regexp_extract(attrs[2], '(?i)\bhref\s*=\s*"([^"]*)"', 1), '/online/', '') AS url
+  FROM anchors
+  WHERE len(attrs) >= 2 AND regexp_matches(attrs[2], '(?i)\bhref\s*=\s*"'))"""
+
+LISTING_LINKS_SQL = "WITH " + _LINKS_CTE + "\nSELECT fetch_id, item_no, fetched_at, url FROM links"
+
+KNOWN_URLS_SQL = ("WITH " + _LINKS_CTE
+                  + "\nSELECT fetch_id, item_no, url FROM links WHERE url IN (SELECT url FROM news)")
+
+NEW_URLS_SQL = ("WITH " + _LINKS_CTE + """,
+unseen AS (SELECT * FROM links WHERE url NOT IN (SELECT url FROM news WHERE url IS NOT NULL))
+SELECT url, arg_min(fetch_id, (fetched_at, fetch_id, item_no)) AS first_fetch_id,
+       arg_min(item_no, (fetched_at, fetch_id, item_no)) AS first_item_no,
+       count(DISTINCT fetch_id) AS listings
+FROM unseen GROUP BY url""")
+
+CRAWL_LATENCY_SQL = ("WITH " + _LINKS_CTE + """,
+listed AS (SELECT url, min(fetched_at) AS first_listed_at FROM links GROUP BY url),
+fetched AS (
+  SELECT url, min(fetched_at) AS first_fetched_at FROM crawl_pages
+  WHERE status = 200 AND html IS NOT NULL AND url <> 'https://vestnik-oblasti.example/online/'
+  GROUP BY url)
+SELECT l.url, l.first_listed_at, f.first_fetched_at,
+       date_diff('second', l.first_listed_at, f.first_fetched_at) AS lag_seconds
+FROM listed l LEFT JOIN fetched f USING (url)""")
+
+POLL_NEW_LINK_COUNTS_SQL = ("WITH " + _LINKS_CTE + """,
+shown AS (SELECT fetch_id, count(*) AS links, count(DISTINCT url) AS distinct_links
+          FROM links GROUP BY fetch_id),
+firsts AS (
+  SELECT arg_min(fetch_id, (fetched_at, fetch_id)) AS fetch_id
+  FROM links WHERE url NOT IN (SELECT url FROM news WHERE url IS NOT NULL) GROUP BY url),
+fresh AS (SELECT fetch_id, count(*) AS new_links FROM firsts GROUP BY fetch_id)
+SELECT p.fetch_id, p.fetched_at, coalesce(s.links, 0) AS links,
+       coalesce(s.distinct_links, 0) AS distinct_links, coalesce(f.new_links, 0) AS new_links
+FROM (SELECT DISTINCT fetch_id, fetched_at FROM listings) p
+LEFT JOIN shown s USING (fetch_id) LEFT JOIN fresh f USING (fetch_id)""")
