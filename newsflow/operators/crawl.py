@@ -31,19 +31,27 @@ def new_urls(links: DataFrame, news: DataFrame) -> DataFrame:
                     F.col("f.item_no").alias("first_item_no"), "listings"))
 
 
-def crawl_fetch_status(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Fetches, distinct URLs and empty pages per day, page kind and HTTP status."""
-    slim = (crawl.select(
+def fetch_status_rows(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """One slim row per fetch: its day, page kind, status, URL and whether the page is empty."""
+    return crawl.select(
         "fetch_id", "url", "status",
         F.to_date("fetched_at").alias("day"),
         F.when(F.col("url") == profile.listing_url, "listing").otherwise("article").alias("page_kind"),
         F.col("html").isNull().alias("no_html"))
-        .dropDuplicates(["fetch_id"]))
+
+
+def fetch_status_totals(slim: DataFrame) -> DataFrame:
+    """Aggregate distinct fetch rows (``fetch_status_rows``) per day, page kind and status."""
     return (slim.groupBy("day", "page_kind", "status")
             .agg(F.count("*").alias("fetches"), F.countDistinct("url").alias("urls"),
                  F.count(F.when(F.col("no_html"), 1)).alias("empty_html")))
 
 
+def crawl_fetch_status(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Fetches, distinct URLs and empty pages per day, page kind and HTTP status."""
+    return fetch_status_totals(fetch_status_rows(crawl, profile).dropDuplicates(["fetch_id"]))
+
+
 def crawl_latency(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Seconds from an article's first listing to its first successful fetch."""
     listed = (listing_links(crawl, profile).groupBy("url")

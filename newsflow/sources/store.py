@@ -57,7 +57,7 @@ def keyed_append(df: DataFrame, path: str, key: list[str], existing: DataFrame,
     the returned frame reads the batch folder: lineage is cut at the write, so re-evaluating the
     result (or losing an executor) cannot change what was appended.
     """
-    fresh = df.join(existing.select(*key).distinct(), key, "left_anti")
+    fresh = df.join(existing.select(*key), key, "left_anti")
     spark = df.sparkSession
     # Each append first lands in its own new folder of the batch log next to the table.
     batch = f"{path}_batches/{uuid.uuid4().hex}"
