@@ -84,3 +84,22 @@ def test_approx_distinct_terms(spark, small):
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.05 * v
+
+
+def test_surname_mentions_against_brute_force(spark, small):
+    import re
+    from newsflow.operators.store import dedupe_news_store
+    news = read_table(spark, small, "news")
+    persons = read_table(spark, small, "persons")
+    arts = dedupe_news_store(news).collect()
+    names = {r.surname.strip().lower() for r in persons.collect() if r.surname is not None}
+    want = {}
+    for n in names:
+        occ = arts_hit = 0
+        for a in arts:
+            c = sum(1 for w in re.findall(r"[^\W\d_]+", (a.text or "").lower()) if w == n)
+            occ += c
+            arts_hit += 1 if c else 0
+        want[n] = (occ, arts_hit)
+    got = {r.surname: (r.occurrences, r.articles) for r in T.surname_mentions(dedupe_news_store(news), persons).collect()}
+    assert got == want

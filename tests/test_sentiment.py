@@ -63,3 +63,28 @@ def test_evaluation_and_fit(spark, small):
     acc = pred.filter("label = p").count() / total
     majority = pred.groupBy("label").count().agg(F.max("count")).first()[0] / total
     assert acc >= majority + 0.10
+
+
+def test_evaluation_against_brute_force(spark, small):
+    labels = read_table(spark, small, "tone_labels")
+    weights = read_table(spark, small, "tone_weights")
+    table = {}
+    for r in weights.collect():
+        table.setdefault(r.term.lower(), {}).setdefault(r.label, 0.0)
+        table[r.term.lower()][r.label] += r.weight
+    rows = [r for r in labels.collect() if r.label is not None]
+    pred = []
+    for r in rows:
+        sc = dict(zip(brute.LABELS, brute.scores(r.text, table)))
+        pred.append((r.label, min(brute.LABELS, key=lambda lab: (-sc[lab], lab))))
+    got = {r.label: r for r in S.evaluate_tone_model(labels, weights).collect()}
+    for lab in brute.LABELS:
+        support = sum(1 for t, _ in pred if t == lab)
+        predicted = sum(1 for _, p in pred if p == lab)
+        correct = sum(1 for t, p in pred if t == p == lab)
+        assert (got[lab].support, got[lab].predicted, got[lab].correct) == (support, predicted, correct)
+        if predicted:
+            assert got[lab].precision == pytest.approx(correct / predicted)
+        else:
+            assert got[lab].precision is None
+    assert got["all"].correct == sum(1 for t, p in pred if t == p)
