@@ -65,10 +65,11 @@ def keyed_append(df: DataFrame, path: str, key: list[str], existing: DataFrame,
     written = spark.read.schema(df.schema).parquet(batch)
     if check is not None:
         check(written)
-    out = written.write.mode("append")
     if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(path)
+        # One file per partition value and batch, instead of one per value and task.
+        written.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        written.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(batch)
 
 
