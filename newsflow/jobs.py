@@ -124,6 +124,16 @@ def extraction_rejects(spark, root):
     return store.rejects()
 
 
+def rejects_by_reason(spark, root):
+    """Ingest rejects of one run counted per reason, with their share of all candidates."""
+    from newsflow.plans.ingest import rejects_by_reason as summarise
+    crawl = _t(spark, root, "crawl_pages")
+    store = _store(spark, root, "ingest")
+    run_ingest(crawl, store)
+    candidates = C.new_urls(X.listing_links(crawl), _t(spark, root, "news"))
+    return summarise(store.rejects(), candidates)
+
+
 def append_news(spark, root):
     """The whole news store after one ingest run."""
     store = _store(spark, root, "ingest")

@@ -58,3 +58,17 @@ def test_scoring_twice_changes_nothing(spark, odd, store):
     cur = store.mentions()
     assert cur.filter(F.col("is_analyzed") == F.lit(False)).count() == 0
     assert cur.count() == read_table(spark, odd, "mention_rows").count()
+
+
+def test_rejects_by_reason(spark, odd, store):
+    from newsflow.plans.ingest import rejects_by_reason
+    crawl = read_table(spark, odd, "crawl_pages")
+    ingest_news(crawl, store)
+    cands = new_urls(listing_links(crawl), read_table(spark, odd, "news"))
+    rows = {r.reason: r for r in rejects_by_reason(store.rejects(), cands).collect()}
+    rejected = store.rejects().collect()
+    assert sum(r.urls for r in rows.values()) == len(rejected)
+    n = cands.count()
+    for reason, r in rows.items():
+        assert r.urls == sum(1 for x in rejected if x.reason == reason)
+        assert r.share == pytest.approx(r.urls / n)
