@@ -159,11 +159,18 @@ def fit_tone_weights(labelled: DataFrame, reg: float = 1e-4, max_iter: int = 200
     lr = LogisticRegression(featuresCol="x", labelCol="y", family="multinomial", fitIntercept=False,
                             regParam=reg, maxIter=max_iter, standardization=False)
     model = lr.fit(feats)
-    coef = model.coefficientMatrix.toArray()  # classes x terms
-    n_classes = coef.shape[0]
-    out = [(term, LABELS[c], float(coef[c, j]) if c < n_classes else 0.0)
-           for j, term in enumerate(cv.vocabulary) for c in range(len(LABELS))]
-    return labelled.sparkSession.createDataFrame(out, "term string, label string, weight double")
+    import numpy as np
+    import pandas as pd
+
+    coef = model.coefficientMatrix.toArray()
+    full = np.zeros((len(LABELS), len(cv.vocabulary)))
+    full[: coef.shape[0]] = coef  # labels never seen in training keep weight 0
+    table = pd.DataFrame({
+        "term": np.repeat(np.array(cv.vocabulary, dtype=object), len(LABELS)),
+        "label": np.tile(np.array(LABELS, dtype=object), len(cv.vocabulary)),
+        "weight": full.T.reshape(-1),
+    })
+    return labelled.sparkSession.createDataFrame(table, "term string, label string, weight double")
 
 
 # Result SQL (DuckDB dialect) for mention scoring.
