@@ -50,6 +50,7 @@ def filtered_tokens(news: DataFrame, stop_words: DataFrame) -> DataFrame:
 def term_frequencies(filtered: DataFrame) -> DataFrame:
     """``(news_id, term, tf)`` for every term occurring in an article ('' included)."""
     return (filtered.select("news_id", F.explode("filtered").alias("term"))
+            .filter(F.col("term").isNotNull())
             .groupBy("news_id", "term").agg(F.count("*").alias("tf")))
 
 
@@ -65,14 +66,15 @@ def vocabulary(tf: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
                       .cast("int").alias("rank"), "count", "docs")
 
 
-def document_frequencies(tf: DataFrame, n_docs: DataFrame, vocab: DataFrame) -> DataFrame:
-    """``(term, df, idf)`` for every vocabulary term; ``n_docs`` is a one-row ``(n)`` frame."""
-    return (vocab.select("term", F.col("docs").alias("df")).crossJoin(F.broadcast(n_docs))
-            .select("term", "df", F.log((F.col("n") + 1) / (F.col("df") + 1)).alias("idf")))
+def document_frequencies(tf: DataFrame, n_docs: int, vocab: DataFrame) -> DataFrame:
+    """``(term, df, idf)`` for every vocabulary term; ``n_docs`` is the number of documents."""
+    return vocab.select("term", F.col("docs").alias("df"),
+                        F.log((F.lit(n_docs) + 1) / (F.col("docs") + 1)).alias("idf"))
 
 
-def corpus_size(news: DataFrame) -> DataFrame:
-    return news.agg(F.count("*").alias("n"))
+def corpus_size(news: DataFrame) -> int:
+    """Number of documents (a count that Parquet answers from its footers)."""
+    return news.count()
 
 
 def tf_idf(tf: DataFrame, idf: DataFrame) -> DataFrame:
@@ -105,8 +107,7 @@ def corpus_line_tfidf(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     tf = term_frequencies(remove_stop_words(tokenize(docs), stop_list(stop_words)))
     dfs = tf.groupBy("term").agg(F.count("*").alias("df"))
     n = corpus_size(docs)
-    idf = dfs.crossJoin(F.broadcast(n)).select(
-        "term", F.log((F.col("n") + 1) / (F.col("df") + 1)).alias("idf"))
+    idf = dfs.select("term", F.log((F.lit(n) + 1) / (F.col("df") + 1)).alias("idf"))
     return (tf.join(idf, "term")
             .select(F.col("news_id").alias("line_no"), "term", "tf", "idf",
                     (F.col("tf") * F.col("idf")).alias("tf_idf")))
