@@ -72,7 +72,7 @@ def sentences(text: Column) -> Column:
     """
     masked = F.regexp_replace(
         F.coalesce(text, F.lit("")),
-        r"(?<![\p{L}\p{N}])((?i:им)|\p{Lu})\.", "$1" + _KEEP_DOT)
+        r"(?<![\p{L}\p{N}])((?iu:им)|\p{Lu})\.", "$1" + _KEEP_DOT)
     pieces = F.regexp_extract_all(masked, F.lit(r"[^.!?]*[.!?]+|[^.!?]+"), 0)
     cleaned = F.transform(pieces, lambda p: ustrip_keep(F.replace(p, F.lit(_KEEP_DOT), F.lit("."))))
     return F.filter(cleaned, lambda p: p != "")

@@ -97,3 +97,12 @@ def test_names_in_any_form(spark):
                    (2, 3, "Ольга Харшумова", "Ольгой Харшумовой"),
                    (3, 1, "Харшумова", "Харшумовой"),
                    (5, 1, "Сергей Парсавых", "Сергей Парсавых")}
+
+
+def test_im_dot_in_any_case(spark):
+    # Made-up text: the abbreviation 'им.' written in three cases, and a sentence-final 'Рим.'.
+    news = spark.createDataFrame([(1, "Сад им. Корнеевой. Парк Им. Горького. ПАРК ИМ. ЛЕНИНА. Был в Рим. Дом.")],
+                                 "news_id long, text string")
+    got = [r.sentence for r in M.split_sentences(news).orderBy("sentence_no").collect()]
+    assert got == ["Сад им. Корнеевой.", "Парк Им. Горького.", "ПАРК ИМ. ЛЕНИНА.", "Был в Рим.", "Дом."]
+    assert got == brute.sentences("Сад им. Корнеевой. Парк Им. Горького. ПАРК ИМ. ЛЕНИНА. Был в Рим. Дом.")
