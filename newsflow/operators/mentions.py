@@ -356,3 +356,24 @@ def person_mentions_overlap_free(lone: DataFrame, sents: DataFrame, places: Data
     cond = ((F.col("c.news_id") == F.col("p.news_id")) & (F.col("c.sentence_no") == F.col("p.sentence_no"))
             & (F.col("c.tok") >= F.col("p.token_no")) & (F.col("c.tok") <= F.col("p.token_no") + F.col("p.n") - 1))
     return with_tok.alias("c").join(p, cond, "left_anti").drop("tok")
+
+
+# Result SQL (DuckDB dialect, RE2) for sentence splitting. RE2 has no look-behind, so the dot
+# of 'им.' and of an initial is masked by two passes of a pattern that consumes the preceding
+# character (the second pass catches initials written without a space, such as 'А.Б.').
+_KEEP_DOT_SQL = r"""regexp_replace(regexp_replace(coalesce(text, ''),
+    '(^|[^\p{L}\p{N}])((?i:им)|\p{Lu})\.', '\1\2' || chr(57344), 'g'),
+    '(^|[^\p{L}\p{N}])((?i:им)|\p{Lu})\.', '\1\2' || chr(57344), 'g')"""
+
+SPLIT_SENTENCES_SQL = r"""
+WITH s AS (
+  SELECT news_id,
+         list_filter(
+           list_transform(regexp_extract_all(""" + _KEEP_DOT_SQL + r""", '[^.!?]*[.!?]+|[^.!?]+'),
+             lambda p: regexp_replace(replace(p, chr(57344), '.'),
+               '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g')),
+           lambda p: p <> '') AS ss
+  FROM news)
+SELECT news_id, CAST(i AS INTEGER) AS sentence_no, ss[i] AS sentence
+FROM (SELECT news_id, ss, unnest(range(1, len(ss) + 1)) AS i FROM s)
+"""
