@@ -204,3 +204,40 @@ SELECT mention_id, CAST(rank AS INTEGER) AS rank, label, score FROM (
   FROM scores)
 WHERE rank <= 4
 """)
+
+EVALUATE_TONE_MODEL_SQL = r"""
+WITH w AS (SELECT lower(term) AS term, label, sum(weight) AS weight FROM tone_weights GROUP BY 1, 2),
+labels AS (SELECT unnest(['positive', 'negative', 'neutral', 'speech', 'skip']) AS label),
+rows AS (SELECT sample_id, label AS truth, text FROM tone_labels WHERE label IS NOT NULL),
+toks AS (SELECT sample_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}]+')) AS term FROM rows),
+known AS (SELECT sample_id, term FROM toks WHERE term IN (SELECT term FROM w)),
+nk AS (SELECT sample_id, count(*) AS n FROM known GROUP BY 1),
+sums AS (SELECT k.sample_id, w.label, sum(w.weight) AS sw FROM known k JOIN w USING (term) GROUP BY 1, 2),
+logit AS (
+  SELECT r.sample_id, l.label,
+         CASE WHEN nk.n IS NULL THEN 0.0 ELSE coalesce(s.sw, 0.0) / nk.n END AS z
+  FROM rows r CROSS JOIN labels l
+  LEFT JOIN nk ON nk.sample_id = r.sample_id
+  LEFT JOIN sums s ON s.sample_id = r.sample_id AND s.label = l.label),
+mx AS (SELECT sample_id, label, z, max(z) OVER (PARTITION BY sample_id) AS top FROM logit),
+scores AS (
+  SELECT sample_id, label, exp(z - top) / sum(exp(z - top)) OVER (PARTITION BY sample_id) AS score
+  FROM mx),
+pred AS (
+  SELECT sample_id, label AS predicted FROM (
+    SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY score DESC, label) AS rn FROM scores)
+  WHERE rn = 1),
+pairs AS (SELECT r.truth, p.predicted FROM rows r JOIN pred p USING (sample_id)),
+per AS (
+  SELECT l.label,
+         (SELECT count(*) FROM pairs WHERE truth = l.label) AS support,
+         (SELECT count(*) FROM pairs WHERE predicted = l.label) AS predicted,
+         (SELECT count(*) FROM pairs WHERE truth = l.label AND predicted = l.label) AS correct
+  FROM labels l
+  UNION ALL
+  SELECT 'all', count(*), count(*), count(*) FILTER (WHERE truth = predicted) FROM pairs)
+SELECT label, support, predicted, correct,
+       CASE WHEN predicted > 0 THEN correct / predicted END AS precision,
+       CASE WHEN support > 0 THEN correct / support END AS recall
+FROM per
+"""
