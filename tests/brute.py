@@ -176,3 +176,63 @@ def ml_tokens(text: str) -> list[str]:
     if parts == [""] and (text or "") != "":
         return []
     return parts
+
+
+def person_names(sentence: str, place_spans: list[tuple[int, int]]) -> list[tuple[int, str]]:
+    """(word_no, name) of every person name of a sentence, by the written rules, in plain loops.
+
+    ``place_spans`` are (first token, last token) of the sentence's place matches; a name whose
+    letter/digit tokens overlap one is dropped.
+    """
+    import regex as re2
+    name_word = re2.compile(r"\p{Lu}\p{Ll}+(?:-\p{Lu}?\p{Ll}+)*")
+    initial = re2.compile(r"[^\p{L}\p{N}]*(\p{Lu}\.)[^\p{L}\p{N}]*")
+    pairs = re2.findall(r"(\S+)(\s*)", sentence)
+    words = [w for w, _ in pairs]
+    seps = [s for _, s in pairs]
+    cls, cores, left_clean, right_clean = [], [], [], []
+    for w in words:
+        m = initial.fullmatch(w)
+        if m:
+            core = m.group(1)
+            cls.append("I")
+            right_clean.append(w.endswith(core) or not re2.search(r"\.[^\p{L}\p{N}]+$", w))
+        else:
+            core = re2.sub(r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "", w)
+            if name_word.fullmatch(core):
+                cls.append("P" if re2.search(r"(?:вич|вна|чна)$", core) else "C")
+            else:
+                cls.append("x")
+            right_clean.append(not re2.search(r"[^\p{L}\p{N}]$", w))
+        left_clean.append(not re2.match(r"[^\p{L}\p{N}]", w))
+        cores.append(core)
+    n = len(words)
+    link = [i + 1 < n and cls[i] != "x" and cls[i + 1] != "x" and seps[i] == " "
+            and right_clean[i] and left_clean[i + 1] for i in range(n)]
+    out = []
+    i = 0
+    while i < n:
+        if cls[i] == "x":
+            i += 1
+            continue
+        j = i
+        while j < n - 1 and link[j]:
+            j += 1
+        run = list(range(i, j + 1))
+        if len(run) >= 2 and cls[j] in ("C", "P"):
+            k = 0
+            while j - 1 - k >= i and cls[j - 1 - k] == "I":
+                k += 1
+            if k:
+                start, length = j - k, k + 1
+            elif len(run) >= 3 and cls[j - 1] == "P":
+                start, length = j - 2, 3
+            else:
+                start, length = j - 1, 2
+            name = " ".join(cores[start:start + length])
+            tok_start = len(re2.findall(r"[\p{L}\p{N}]+", " ".join(words[:start]))) + 1
+            tok_end = tok_start + len(re2.findall(r"[\p{L}\p{N}]+", name)) - 1
+            if not any(a <= tok_end and tok_start <= b for a, b in place_spans):
+                out.append((start + 1, name))
+        i = j + 1
+    return out

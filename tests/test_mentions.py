@@ -106,3 +106,17 @@ def test_im_dot_in_any_case(spark):
     got = [r.sentence for r in M.split_sentences(news).orderBy("sentence_no").collect()]
     assert got == ["Сад им. Корнеевой.", "Парк Им. Горького.", "ПАРК ИМ. ЛЕНИНА.", "Был в Рим.", "Дом."]
     assert got == brute.sentences("Сад им. Корнеевой. Парк Им. Горького. ПАРК ИМ. ЛЕНИНА. Был в Рим. Дом.")
+
+
+def test_person_names_against_brute_force(spark, odd):
+    news = read_table(spark, odd, "news")
+    phrases = read_table(spark, odd, "place_phrases")
+    sents, places, names = M.mentions_of(news, phrases)
+    gaz = [(r.phrase_id, r.phrase) for r in phrases.collect()]
+    want = set()
+    for r in sents.collect():
+        spans = [(tok, tok + len(brute.stems(ph)) - 1) for tok, _, ph in brute.place_matches(r.sentence, gaz)]
+        for word_no, name in brute.person_names(r.sentence, spans):
+            want.add((r.news_id, r.sentence_no, word_no, name))
+    got = {(r.news_id, r.sentence_no, r.word_no, r.person) for r in names.collect()}
+    assert got == want
