@@ -145,10 +145,14 @@ def surname_mentions(news: DataFrame, persons: DataFrame) -> DataFrame:
 
 def _partition_heavy_hitters(capacity: int):
     def run(batches):
+        import numpy as np
         import pandas as pd
         counts = None
         for b in batches:
-            vc = b["term"].value_counts()
+            arrays = [a for a in b["filtered"] if a is not None and len(a)]
+            if not arrays:
+                continue
+            vc = pd.Series(np.concatenate(arrays)).value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
         if counts is None or counts.empty:
             return
@@ -165,8 +169,8 @@ def approx_top_terms(filtered: DataFrame, k: int = 100, capacity: int = 2000) ->
     most the partition's token count / ``capacity``, so every estimate is below the true count
     by at most T / ``capacity`` (T = all tokens): 0.0005 T with the default.
     """
-    toks = filtered.select(F.explode("filtered").alias("term"))
-    local = toks.mapInPandas(_partition_heavy_hitters(capacity), "term string, count long")
+    local = filtered.select("filtered").mapInPandas(_partition_heavy_hitters(capacity),
+                                                    "term string, count long")
     est = local.groupBy("term").agg(F.sum("count").alias("count"))
     top = est.orderBy(F.desc("count"), F.asc("term")).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.desc("count"), F.asc("term")))
