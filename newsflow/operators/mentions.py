@@ -377,3 +377,38 @@ WITH s AS (
 SELECT news_id, CAST(i AS INTEGER) AS sentence_no, ss[i] AS sentence
 FROM (SELECT news_id, ss, unnest(range(1, len(ss) + 1)) AS i FROM s)
 """
+
+
+def _stem_sql(token: str) -> str:
+    from newsflow.functions.text import STEM_ENDINGS
+    endings = "|".join(sorted(STEM_ENDINGS, key=len, reverse=True))
+    return rf"regexp_replace({token}, '^([\p{{L}}\p{{N}}]{{2,}}?)(?:{endings})$', '\1')"
+
+
+def _stems_sql(text: str) -> str:
+    return (rf"list_transform(regexp_extract_all(replace(lower({text}), 'ё', 'е'), '[\p{{L}}\p{{N}}]+'), "
+            f"lambda t: {_stem_sql('t')})")
+
+
+PLACE_MENTIONS_SQL = ("WITH sents AS (" + SPLIT_SENTENCES_SQL + "),\n"
+                      "st AS (SELECT news_id, sentence_no, " + _stems_sql("sentence") + " AS stems FROM sents),\n"
+                      "gaz AS (SELECT phrase_id, phrase AS place, " + _stems_sql("phrase") + " AS ps FROM place_phrases),\n"
+                      + r"""pos AS (SELECT news_id, sentence_no, stems, unnest(range(1, len(stems) + 1)) AS i FROM st),
+cand AS (
+  SELECT p.news_id, p.sentence_no, p.i AS token_no, g.phrase_id, g.place, len(g.ps) AS n
+  FROM pos p JOIN gaz g ON len(g.ps) > 0 AND p.stems[p.i] = g.ps[1]
+                         AND p.stems[p.i:p.i + len(g.ps) - 1] = g.ps),
+grp AS (
+  SELECT news_id, sentence_no,
+         list({'token_no': token_no, 'n': n, 'phrase_id': phrase_id, 'place': place}
+              ORDER BY token_no, n DESC, phrase_id) AS ms
+  FROM cand GROUP BY 1, 2),
+kept AS (
+  SELECT news_id, sentence_no,
+         unnest(list_reduce(ms, lambda acc, m: CASE WHEN m.token_no > acc.e
+                  THEN {'e': m.token_no + m.n - 1, 'kept': list_append(acc.kept, m)} ELSE acc END,
+                {'e': 0::BIGINT,
+                 'kept': []::STRUCT(token_no BIGINT, n BIGINT, phrase_id BIGINT, place VARCHAR)[]}).kept) AS m
+  FROM grp)
+SELECT news_id, sentence_no, CAST(m.token_no AS INTEGER) AS token_no, m.phrase_id, m.place FROM kept
+""")
