@@ -412,3 +412,106 @@ kept AS (
   FROM grp)
 SELECT news_id, sentence_no, CAST(m.token_no AS INTEGER) AS token_no, m.phrase_id, m.place FROM kept
 """)
+
+
+_INITIAL_RE = r"'[^\p{L}\p{N}]*(\p{Lu}\.)[^\p{L}\p{N}]*'"
+_NAME_RE = r"'\p{Lu}\p{Ll}+(?:-\p{Lu}?\p{Ll}+)*'"
+
+
+def _core_sql(w: str) -> str:
+    return (f"CASE WHEN regexp_full_match({w}, {_INITIAL_RE}) THEN regexp_extract({w}, {_INITIAL_RE}, 1) "
+            rf"ELSE regexp_replace({w}, '^[^\p{{L}}\p{{N}}]+|[^\p{{L}}\p{{N}}]+$', '', 'g') END")
+
+
+def _class_sql(w: str, c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({w}, {_INITIAL_RE}) THEN 'I' "
+            f"WHEN regexp_full_match({c}, {_NAME_RE}) AND regexp_matches({c}, '(?:вич|вна|чна)$') THEN 'P' "
+            f"WHEN regexp_full_match({c}, {_NAME_RE}) THEN 'C' ELSE 'x' END")
+
+
+def _right_clean_sql(w: str) -> str:
+    return (f"CASE WHEN regexp_full_match({w}, {_INITIAL_RE}) "
+            rf"THEN NOT regexp_matches({w}, '\.[^\p{{L}}\p{{N}}]+$') "
+            rf"ELSE NOT regexp_matches({w}, '[^\p{{L}}\p{{N}}]$') END")
+
+
+PERSON_MENTIONS_SQL = ("WITH places AS (" + PLACE_MENTIONS_SQL + "),\n"
+                       "sents AS (" + SPLIT_SENTENCES_SQL + "),\n"
+                       "gaz_len AS (SELECT phrase_id, len(" + _stems_sql("phrase") + ") AS n FROM place_phrases),\n"
+                       + r"""ws AS (
+  SELECT news_id, sentence_no,
+         regexp_extract_all(sentence, '(\S+)(\s*)', 1) AS words,
+         regexp_extract_all(sentence, '(\S+)(\s*)', 2) AS seps
+  FROM sents),
+cw AS (SELECT *, list_transform(words, lambda w: """ + _core_sql("w") + r""") AS cores FROM ws),
+cl AS (SELECT *, list_transform(range(1, len(words) + 1), lambda i: """
+                       + _class_sql("words[i]", "cores[i]") + r""") AS cls FROM cw),
+lk AS (
+  SELECT *, list_transform(range(1, len(words) + 1), lambda i:
+           i < len(words) AND cls[i] <> 'x' AND cls[i + 1] <> 'x' AND seps[i] = ' '
+           AND (""" + _right_clean_sql("words[i]") + r""")
+           AND NOT regexp_matches(words[i + 1], '^[^\p{L}\p{N}]')) AS link
+  FROM cl),
+found AS (
+  SELECT news_id, sentence_no, words, cores,
+         unnest(list_reduce(range(1, len(words) + 1), lambda acc, i: {
+           'run': CASE WHEN cls[i] = 'x' THEN 0 WHEN i > 1 AND link[i - 1] THEN acc.run + 1 ELSE 1 END,
+           'ini': CASE WHEN cls[i] = 'I' THEN (CASE WHEN i > 1 AND link[i - 1] THEN acc.ini + 1 ELSE 1 END)
+                       ELSE 0 END,
+           'names': CASE WHEN cls[i] IN ('C', 'P') AND NOT link[i]
+                              AND (CASE WHEN i > 1 AND link[i - 1] THEN acc.run + 1 ELSE 1 END) >= 2
+                         THEN list_append(acc.names,
+                              CASE WHEN acc.ini > 0 THEN {'s': i - acc.ini, 'l': acc.ini + 1}
+                                   WHEN acc.run + 1 >= 3 AND cls[i - 1] = 'P' THEN {'s': i - 2, 'l': 3::BIGINT}
+                                   ELSE {'s': i - 1, 'l': 2::BIGINT} END)
+                         ELSE acc.names END},
+           {'run': 0::BIGINT, 'ini': 0::BIGINT, 'names': []::STRUCT(s BIGINT, l BIGINT)[]}).names) AS m
+  FROM lk WHERE len(words) > 0),
+named AS (
+  SELECT news_id, sentence_no, CAST(m.s AS INTEGER) AS word_no,
+         array_to_string(cores[m.s:m.s + m.l - 1], ' ') AS person,
+         len(regexp_extract_all(array_to_string(words[1:m.s - 1], ' '), '[\p{L}\p{N}]+')) + 1 AS tok_start
+  FROM found),
+spans AS (
+  SELECT *, tok_start + len(regexp_extract_all(person, '[\p{L}\p{N}]+')) - 1 AS tok_end FROM named)
+SELECT s.news_id, s.sentence_no, s.word_no, s.person FROM spans s
+WHERE NOT EXISTS (
+  SELECT 1 FROM places p JOIN gaz_len g ON g.phrase_id = p.phrase_id
+  WHERE p.news_id = s.news_id AND p.sentence_no = s.sentence_no
+    AND s.tok_start <= p.token_no + g.n - 1 AND p.token_no <= s.tok_end)
+""")
+
+_FACT_CTES = ("WITH names AS (" + PERSON_MENTIONS_SQL + "),\nplaces AS (" + PLACE_MENTIONS_SQL
+              + "),\nsents AS (" + SPLIT_SENTENCES_SQL + "),\n")
+
+EXTRACT_FACTS_SQL = _FACT_CTES + """
+fn AS (SELECT news_id, sentence_no, arg_min(person, word_no) AS person FROM names GROUP BY 1, 2),
+fp AS (SELECT news_id, sentence_no, arg_min(place, token_no) AS place FROM places GROUP BY 1, 2),
+k AS (SELECT news_id, sentence_no FROM fn UNION SELECT news_id, sentence_no FROM fp)
+SELECT k.news_id, k.sentence_no, fn.person, fp.place, s.sentence
+FROM k LEFT JOIN fn USING (news_id, sentence_no) LEFT JOIN fp USING (news_id, sentence_no)
+JOIN sents s USING (news_id, sentence_no)
+"""
+
+PERSON_PLACE_FACTS_SQL = _FACT_CTES + """
+pairs AS (SELECT DISTINCT n.news_id, n.sentence_no, n.person, p.place
+          FROM names n JOIN places p USING (news_id, sentence_no))
+SELECT pairs.news_id, pairs.sentence_no, person, place, s.sentence
+FROM pairs JOIN sents s USING (news_id, sentence_no)
+"""
+
+SINGLE_ENTITY_FACTS_SQL = _FACT_CTES + """
+only_names AS (
+  SELECT DISTINCT news_id, sentence_no, person, NULL::VARCHAR AS place FROM names n
+  WHERE NOT EXISTS (SELECT 1 FROM places p WHERE p.news_id = n.news_id AND p.sentence_no = n.sentence_no)),
+only_places AS (
+  SELECT DISTINCT news_id, sentence_no, NULL::VARCHAR AS person, place FROM places p
+  WHERE NOT EXISTS (SELECT 1 FROM names n WHERE n.news_id = p.news_id AND n.sentence_no = p.sentence_no)),
+u AS (SELECT * FROM only_names UNION ALL SELECT * FROM only_places)
+SELECT u.news_id, u.sentence_no, person, place, s.sentence FROM u JOIN sents s USING (news_id, sentence_no)
+"""
+
+ROUTE_MENTIONS_SQL = ("WITH facts AS (" + EXTRACT_FACTS_SQL + ")\n"
+                      "SELECT news_id, sentence_no, 'person' AS kind, sentence FROM facts WHERE person IS NOT NULL\n"
+                      "UNION ALL\n"
+                      "SELECT news_id, sentence_no, 'place' AS kind, sentence FROM facts WHERE place IS NOT NULL\n")
