@@ -218,3 +218,17 @@ SELECT news_id, CAST(rank AS INTEGER) AS rank, term, tf_idf FROM (
   SELECT *, row_number() OVER (PARTITION BY news_id ORDER BY tf_idf DESC, term) AS rank FROM w)
 WHERE rank <= 5
 """)
+
+SURNAME_MENTIONS_SQL = r"""
+WITH news AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY news_id) AS rn FROM main.news)
+  WHERE rn = 1),
+names AS (
+  SELECT DISTINCT lower(regexp_replace(surname,
+      '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$',
+      '', 'g')) AS surname
+  FROM persons WHERE surname IS NOT NULL),
+words AS (SELECT news_id, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS w FROM news)
+SELECT n.surname, count(w.w) AS occurrences, count(DISTINCT w.news_id) AS articles
+FROM names n LEFT JOIN words w ON w.w = n.surname GROUP BY 1
+"""
