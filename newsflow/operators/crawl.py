@@ -177,3 +177,21 @@ SELECT p.fetch_id, p.fetched_at, coalesce(s.links, 0) AS links,
        coalesce(s.distinct_links, 0) AS distinct_links, coalesce(f.new_links, 0) AS new_links
 FROM (SELECT DISTINCT fetch_id, fetched_at FROM listings) p
 LEFT JOIN shown s USING (fetch_id) LEFT JOIN fresh f USING (fetch_id)""")
+
+
+def _refetch_sql() -> str:
+    from newsflow.operators.extract import _ARTICLE_PAGES_SQL, _COUNT_SQL, _first_sql
+    return ("WITH " + _ARTICLE_PAGES_SQL.replace("SELECT DISTINCT fetch_id, url,", "SELECT DISTINCT fetch_id, url, fetched_at,")
+            + ",\nr AS (SELECT fetch_id, url, fetched_at, " + _first_sql("span", "cmt-Btn cmt-Text w4Qa")
+            + " AS raw FROM pages),\nc AS (SELECT fetch_id, url, fetched_at, " + _COUNT_SQL
+            + " AS comment_count FROM r)\n" + """
+SELECT url, count(*) AS fetches,
+       arg_min(comment_count, (fetched_at, fetch_id)) AS first_count,
+       arg_max(comment_count, (fetched_at, fetch_id)) AS last_count,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+       arg_max(comment_count, (fetched_at, fetch_id)) - arg_min(comment_count, (fetched_at, fetch_id)) AS growth
+FROM c WHERE comment_count IS NOT NULL GROUP BY url HAVING count(*) >= 2
+""")
+
+
+ARTICLE_REFETCH_CHANGES_SQL = _refetch_sql()

@@ -232,3 +232,24 @@ words AS (SELECT news_id, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS w
 SELECT n.surname, count(w.w) AS occurrences, count(DISTINCT w.news_id) AS articles
 FROM names n LEFT JOIN words w ON w.w = n.surname GROUP BY 1
 """
+
+TOKENIZE_SQL = "WITH " + _FILTERED_CTE + "SELECT news_id, tokens FROM toks"
+
+REMOVE_STOP_WORDS_SQL = "WITH " + _FILTERED_CTE + "SELECT news_id, filtered FROM filtered"
+
+
+def _line_tfidf_sql() -> str:
+    from newsflow.sources.tables import SCAN_TEXT_LINES_SQL
+    cte = _FILTERED_CTE.replace("low AS (SELECT news_id, lower(coalesce(text, '')) AS t FROM news)",
+                                "low AS (SELECT line_no AS news_id, lower(coalesce(text, '')) AS t FROM lines)")
+    return ("WITH lines AS (" + SCAN_TEXT_LINES_SQL + "),\n" + cte.split("totals AS")[0].rstrip().rstrip(",")
+            + """,
+dfs AS (SELECT term, count(*) AS df FROM tf GROUP BY 1),
+n AS (SELECT count(*) AS n FROM lines)
+SELECT tf.news_id AS line_no, tf.term, tf.tf, ln((n.n + 1.0) / (dfs.df + 1.0)) AS idf,
+       tf.tf * ln((n.n + 1.0) / (dfs.df + 1.0)) AS tf_idf
+FROM tf JOIN dfs USING (term), n
+""")
+
+
+CORPUS_LINE_TFIDF_SQL = _line_tfidf_sql()

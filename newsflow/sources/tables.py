@@ -92,3 +92,13 @@ SELECT DISTINCT fetch_id, url, fetched_at, status, html,
            AS page_kind
 FROM crawl_pages
 """
+
+SCAN_TEXT_LINES_SQL = r"""
+WITH glued AS (SELECT string_agg(coalesce(text, ''), '' ORDER BY news_id) AS t FROM news),
+body AS (SELECT regexp_replace(coalesce(t, ''), '(\r\n|\r|\n)$', '') AS t,
+                coalesce(t, '') AS raw FROM glued),
+parts AS (SELECT CASE WHEN raw = '' THEN []::VARCHAR[] ELSE string_split_regex(t, '\r\n|\r|\n') END AS ls
+          FROM body)
+SELECT CAST(i AS BIGINT) AS line_no, ls[i] AS text
+FROM (SELECT ls, unnest(range(1, len(ls) + 1)) AS i FROM parts)
+"""
