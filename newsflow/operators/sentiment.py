@@ -241,3 +241,25 @@ SELECT label, support, predicted, correct,
        CASE WHEN support > 0 THEN correct / support END AS recall
 FROM per
 """
+
+
+def _pending_scores_sql() -> str:
+    cte = _SCORES_CTE.replace(
+        "  FROM mention_rows),",
+        "  FROM pending),").replace(
+        "FROM mention_rows m CROSS JOIN labels l", "FROM pending m CROSS JOIN labels l")
+    return ("WITH pending AS (SELECT * FROM mention_rows WHERE is_analyzed = false),\n" + cte + """,
+top4 AS (
+  SELECT mention_id, list({'label': label, 'score': score} ORDER BY score DESC, label)[1:4] AS tonality
+  FROM scores GROUP BY mention_id)
+""")
+
+
+SCORE_TONALITY_SQL = _pending_scores_sql() + "SELECT mention_id, tonality, true AS is_analyzed FROM top4\n"
+
+UPSERT_TONALITY_SQL = (_pending_scores_sql() + """
+SELECT m.mention_id, m.news_id, m.kind, m.sentence,
+       CASE WHEN t.mention_id IS NOT NULL THEN true ELSE m.is_analyzed END AS is_analyzed,
+       CASE WHEN t.mention_id IS NOT NULL THEN t.tonality ELSE m.tonality END AS tonality
+FROM mention_rows m LEFT JOIN top4 t USING (mention_id)
+""")
