@@ -13,13 +13,10 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 
