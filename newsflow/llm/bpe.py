@@ -7,6 +7,7 @@ tokens are right when all their pairs pass this check, and only the other words
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import re
@@ -20,7 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNKS_KEPT = 1_000_000
+CHUNKS_KEPT = 500_000
 CHUNKS_AT_ONCE = 200_000
 NO_LIMIT = (1 << 63) - 1
 
@@ -151,27 +152,35 @@ class BytePairCoder:
             offer(before[i])
         return [p for p in parts if p >= 0]
 
+    def _words(self, chunk: str) -> list[str]:
+        """Words of a chunk; a space and letters, the usual case, needs no pattern."""
+        return [chunk] if chunk[1:].isalpha() and chunk[0] == " " else self.pattern.findall(chunk)
+
     def learn(self, chunks: set[str]) -> int:
         """Add new chunks of text to the table; returns how many words needed exact merging."""
-        new = {c: self.pattern.findall(c) for c in chunks if c not in self.table}
+        new = chunks - self.table.keys()
         if len(self.table) + len(new) > CHUNKS_KEPT:
             self.table = self._special_table()
-            new = {c: self.pattern.findall(c) for c in chunks if c not in self.table}
+            new = chunks - self.table.keys()
         if not new:
             return 0
-        words = list(set().union(*new.values()))
+        parts = {c: self._words(c) for c in new}
+        words = list(set().union(*parts.values()))
         raw = [w.encode() for w in words]
-        guesses = [self.greedy(w) for w in raw]
-        flat = np.fromiter((t for g in guesses for t in g), np.int64)
-        owner = np.repeat(np.arange(len(words)), [len(g) for g in guesses])
+        guesses = list(map(self.greedy, raw))
+        flat = np.fromiter(itertools.chain.from_iterable(guesses), np.int64)
+        owner = np.repeat(np.arange(len(words)), list(map(len, guesses)))
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, which = np.unique(flat[inside] << 32 | flat[inside + 1], return_inverse=True)
         good = self.compatible(pairs >> 32, pairs & 0xFFFFFFFF)
-        wrong = np.unique(owner[inside[~good[which]]])
+        wrong = np.unique(owner[inside[~good[which]]]).tolist()
         for i in wrong:
             guesses[i] = self.merge(raw[i])
-        packed = {w: struct.pack(f"<{len(g)}I", *g) for w, g in zip(words, guesses, strict=True)}
-        self.table.update((c, b"".join(map(packed.__getitem__, ws))) for c, ws in new.items())
+        packed = np.fromiter(itertools.chain.from_iterable(guesses), "<u4").tobytes()
+        ends = (4 * np.cumsum(list(map(len, guesses)), dtype=np.int64)).tolist()
+        tokens = {w: packed[start:end] for w, start, end in zip(words, [0, *ends], ends, strict=False)}
+        for chunk, own in parts.items():
+            self.table[chunk] = tokens[chunk] if len(own) == 1 else b"".join(map(tokens.__getitem__, own))
         return len(wrong)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -250,3 +259,16 @@ class Tokenizer:
                 yield pd.Series([coder.decode(x) for x in ids], dtype=object)
 
         return decoded(tokens)
+
+    def round_trip(self, text: Column) -> Column:
+        """Struct of the ``tokens`` of a text and the text ``decoded`` from them."""
+        definition = self.definition
+
+        @F.pandas_udf("tokens binary, decoded string")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            coder = _coder(definition.value)
+            for texts in batches:
+                tokens = list(coder.encode(texts))
+                yield pd.DataFrame({"tokens": tokens, "decoded": map(coder.decode, tokens)})
+
+        return both(text)

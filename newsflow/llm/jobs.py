@@ -32,11 +32,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    tokenizer = bpe.Tokenizer(spark)
-    tokens = _table(spark, folder, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("tokens"))
-    return tokens.select(
-        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(tokenizer.decode(F.col("tokens")), 256).alias("decoded_sha256"))
+    both = bpe.Tokenizer(spark).round_trip(F.col("text"))
+    return (_table(spark, folder, "documents").select("doc_id", both.alias("both")).select(
+        "doc_id", (F.octet_length("both.tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.tokens", 256).alias("ids_sha256"), F.sha2("both.decoded", 256).alias("decoded_sha256")))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
