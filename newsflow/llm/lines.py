@@ -38,8 +38,12 @@ def dedupe_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2, carry:
     keys = line_keys(docs, min_chars)
     repeated = (keys.select("h1", "h2", "doc").distinct()
                 .groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.min("doc").alias("first"))
-                .filter(F.col("docs") >= min_docs).drop("docs"))
-    dropped = (keys.join(repeated, ["h1", "h2"]).filter(F.col("doc") != F.col("first"))
+                .filter(F.col("docs") >= min_docs))
+    # Joined on a key of its own, not on the grouping columns, so that Spark deals both sides out
+    # for the join and can split the tasks of very common lines.
+    key = F.struct("h1", "h2").alias("key")
+    dropped = (keys.select("doc", "body", "pos", key).join(repeated.select("first", key), "key")
+               .filter(F.col("doc") != F.col("first"))
                .groupBy("doc", "body").agg(F.sort_array(F.collect_set("pos")).alias("cut")))
     extra = F.struct(*[F.col(f"`{c}`") for c in carry or []] or [F.lit(0).alias("none")])
     texts = docs.select("doc_id", extra.alias("carried"), text_or_empty().alias("whole"), id_or_last().alias("doc"),
