@@ -171,8 +171,10 @@ def learn_elements(pages: DataFrame, max_pages: int = 400) -> BoostedTrees:
     Pages that mark their article with ``article`` or ``main`` serve as examples; the features leave
     that mark out, so the trees also judge pages without it.
     """
-    rows = (pages.filter("html IS NOT NULL").select("page_id", "html")
-            .orderBy(F.xxhash64("page_id"), "page_id", F.xxhash64("html")).limit(max_pages).collect())
+    chosen = (pages.filter("html IS NOT NULL AND page_id IS NOT NULL").select("page_id").distinct()
+              .orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages))
+    rows = sorted(pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").dropDuplicates(["page_id"])
+                  .filter("html IS NOT NULL").collect())
     known = [(page.features(), y) for page in (Page(r.html) for r in rows) if (y := page.weak_labels()) is not None]
     if not known:
         return BoostedTrees(1.0)
