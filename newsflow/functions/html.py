@@ -8,13 +8,15 @@ Rules shared by all extractors:
 
 * ``<script>``, ``<style>`` and comments are removed before any element is looked for, so
   markup inside a script string never counts as an element.
-* Element text: nested tags removed, entities decoded (``&nbsp;`` becomes U+00A0, ``&amp;``
-  is decoded last so ``&amp;quot;`` stays ``&quot;``), outer Unicode white space stripped.
+* Element text: nested tags removed, entities decoded once (``&nbsp;`` becomes U+00A0 and
+  ``&amp;quot;`` becomes ``&quot;``), outer Unicode white space stripped.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,16 +24,8 @@ from pyspark.sql import functions as F
 # Unicode white space as Python's str.strip() sees it, written as a Java regex class.
 UNICODE_SPACE = r"[\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u001c-\u001f]"
 
-# HTML entities that the pages use, with their characters; '&amp;' must come last.
-ENTITIES = (
-    ("&nbsp;", "\u00a0"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&amp;", "&"),
-)
+# A character reference, other text up to the next one, or a lone ampersand.
+REFERENCE_OR_TEXT = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z][a-zA-Z0-9]*);|[^&]+|&"
 
 
 def java_quote(text: str) -> str:
@@ -51,10 +45,20 @@ def without_scripts(html: Column) -> Column:
 
 
 def decode_entities(col: Column) -> Column:
-    out = col
-    for entity, char in ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    """Decode named, decimal and hexadecimal character references once, from left to right."""
+    known = F.from_json(F.lit(json.dumps({f"&{k}": v for k, v in html5.items() if k.endswith(";")})),
+                        "map<string,string>")
+
+    def decoded(piece: Column) -> Column:
+        hexadecimal = piece.rlike("^&#[xX]")
+        digits = F.regexp_extract(piece, "^&#[xX]?([0-9a-fA-F]+);$", 1)
+        code = F.when(hexadecimal, digits).otherwise(F.conv(digits, 10, 16))
+        letter = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+        return (F.when(~piece.startswith("&") | (piece == "&"), piece).when(piece.startswith("&#"), letter)
+                .otherwise(F.coalesce(F.try_element_at(known, piece), piece)))
+
+    pieces = F.regexp_extract_all(col, F.lit(REFERENCE_OR_TEXT), 0)
+    return F.when(F.contains(col, F.lit("&")), F.array_join(F.transform(pieces, decoded), "")).otherwise(col)
 
 
 def element_text(inner: Column) -> Column:
@@ -63,13 +67,17 @@ def element_text(inner: Column) -> Column:
 
 
 def open_tag(tag: str, cls: str) -> str:
-    """Regex of an opening tag whose class attribute is exactly ``cls``."""
-    return rf"<{tag}\b[^>]*?\sclass\s*=\s*\"{java_quote(cls)}\"[^>]*>"
+    """Regex of an opening tag whose class attribute is exactly ``cls``, in either kind of quotes.
+
+    Only the names of tag and attribute may be in any letter case.
+    """
+    name = java_quote(cls)
+    return rf"<(?i:{tag})\b[^>]*?\s(?i:class)\s*=\s*(?:\"{name}\"|'{name}')[^>]*>"
 
 
 def first_element_inner(html: Column, tag: str, cls: str) -> Column:
     """Inner HTML of the first closed ``tag`` element with class exactly ``cls``; NULL if none."""
-    whole = F.regexp_substr(html, F.lit(rf"(?is){open_tag(tag, cls)}.*?</{tag}\s*>"))
+    whole = F.regexp_substr(html, F.lit(rf"(?s){open_tag(tag, cls)}.*?</(?i:{tag})\s*>"))
     return F.regexp_replace(whole, rf"(?is)^<{tag}\b[^>]*>|</{tag}\s*>$", "")
 
 
@@ -90,7 +98,7 @@ def paragraph_texts(html: Column, cls: str) -> Column:
     A paragraph ends at its ``</p>``, at the next ``<p`` or at the end of the article, so an
     unclosed last paragraph still counts.
     """
-    pattern = rf"(?is){open_tag('p', cls)}(.*?)(?=</p\s*>|<p\b|</article\s*>|$)"
+    pattern = rf"(?s){open_tag('p', cls)}(.*?)(?=(?i:</p\s*>|<p\b|</article\s*>)|$)"
     inner = F.regexp_extract_all(article_region(html), F.lit(pattern), 1)
     return F.transform(inner, element_text)
 
@@ -98,15 +106,27 @@ def paragraph_texts(html: Column, cls: str) -> Column:
 def listing_items(html: Column, cls: str) -> Column:
     """Inner HTML of every ``<div>`` item with class exactly ``cls``, in page order.
 
-    An item is cut at its first ``</div>``, else at the next item's opening tag.
+    An item ends at its own ``</div>``, past those of elements inside, else at the next item.
     """
-    pieces = F.split(html, rf"(?i){open_tag('div', cls)}")
+    pieces = F.split(html, open_tag("div", cls))
     items = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    return F.transform(items, lambda p: F.regexp_extract(p, r"(?is)^(.*?)(?:</div\s*>|$)", 1))
+
+    def whole(item: Column) -> Column:
+        """Joins the parts between end tags until as many elements ended as began."""
+        start = F.struct(F.lit("").alias("html"), F.lit(1).alias("open"))
+        return F.aggregate(
+            F.split(item, r"(?i)</div\s*>"), start,
+            lambda done, part: F.when(done.open == 0, done).otherwise(F.struct(
+                F.concat(done.html, part).alias("html"),
+                (done.open + F.regexp_count(part, F.lit(r"(?i)<div\b")) - 1).alias("open"))),
+            lambda done: done.html)
+
+    return F.transform(items, whole)
 
 
 def nth_link_href(item: Column, n: int) -> Column:
     """``href`` of the n-th ``<a>`` element (1-based) of an item; NULL if missing."""
     attrs = F.try_element_at(F.regexp_extract_all(item, F.lit(r"(?i)<a\b([^>]*)>"), 1), F.lit(n))
-    return F.when(attrs.rlike(r"(?i)\bhref\s*=\s*\""),
-                  F.regexp_extract(attrs, r"(?i)\bhref\s*=\s*\"([^\"]*)\"", 1))
+    quoted = r"(?i)\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
+    return F.when(attrs.rlike(quoted), F.concat(F.regexp_extract(attrs, quoted, 1),
+                                                F.regexp_extract(attrs, quoted, 2)))

@@ -17,9 +17,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def bounded_values(df: DataFrame, column: str, max_rows: int) -> list:
-    """Collect one column of a small lookup table, refusing tables above ``max_rows`` rows."""
-    rows = df.select(column).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{column}: more than {max_rows} values; too large to ship to every task")
-    return [r[0] for r in rows]
+def lookup_values(df: DataFrame, column: str) -> list:
+    """One column of a lookup table that is kept by hand, such as a stop list, as plain values."""
+    return [r[0] for r in df.select(column).collect()]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsflow.functions.html import UNICODE_SPACE
+from newsflow.functions.html import ustrip
 
 # Separators of Spark ML's Tokenizer (Java's \s): space, tab, newline, CR, form feed, VT.
 ML_SPACE = r"[ \t\n\r\f\u000B]"
@@ -33,7 +33,7 @@ def ml_tokens(text: Column) -> Column:
     trailing empty tokens are dropped, '' gives [''] and an all-separator text gives [].
     """
     low = F.lower(F.coalesce(text, F.lit("")))
-    trimmed = F.regexp_replace(low, ML_SPACE + "+$", "")
+    trimmed = F.regexp_replace(low, ML_SPACE + r"+\z", "")
     return F.when((trimmed == "") & (low != ""), F.array().cast("array<string>")) \
         .otherwise(F.split(trimmed, ML_SPACE))
 
@@ -74,9 +74,5 @@ def sentences(text: Column) -> Column:
         F.coalesce(text, F.lit("")),
         r"(?<![\p{L}\p{N}])((?iu:им)|\p{Lu})\.", "$1" + _KEEP_DOT)
     pieces = F.regexp_extract_all(masked, F.lit(r"[^.!?]*[.!?]+|[^.!?]+"), 0)
-    cleaned = F.transform(pieces, lambda p: ustrip_keep(F.replace(p, F.lit(_KEEP_DOT), F.lit("."))))
+    cleaned = F.transform(pieces, lambda p: ustrip(F.replace(p, F.lit(_KEEP_DOT), F.lit("."))))
     return F.filter(cleaned, lambda p: p != "")
-
-
-def ustrip_keep(col: Column) -> Column:
-    return F.regexp_replace(col, rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")

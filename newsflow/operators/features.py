@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.html import ustrip
-from newsflow.functions.sizing import bounded_values, broadcast_if_small
+from newsflow.functions.sizing import broadcast_if_small, lookup_values
 from newsflow.functions.text import ml_tokens
 
 VOCAB_SIZE = 1 << 18  # 262,144 terms, CountVectorizer's default
@@ -27,15 +27,14 @@ def tokenize(news: DataFrame) -> DataFrame:
     return news.select("news_id", ml_tokens(F.col("text")).alias("tokens"))
 
 
-def stop_list(stop_words: DataFrame, max_words: int = 100_000) -> list[str]:
+def stop_list(stop_words: DataFrame) -> list[str]:
     """The stop list as values: a small lookup list shipped with each task's code."""
-    return sorted({w for w in bounded_values(stop_words, "word", max_words) if w is not None})
+    return sorted({w for w in lookup_values(stop_words, "word") if w is not None})
 
 
 def without_stops(tokens: Column, stops: list[str]) -> Column:
     """Tokens not equal to a stop word; order, repeats and empty tokens are kept."""
-    stop_arr = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
-    return F.filter(tokens, lambda t: ~F.array_contains(stop_arr, t))
+    return F.filter(tokens, lambda t: ~t.isin(stops)) if stops else tokens
 
 
 def remove_stop_words(tokens: DataFrame, stops: list[str]) -> DataFrame:
@@ -143,36 +142,11 @@ def surname_mentions(news: DataFrame, persons: DataFrame) -> DataFrame:
                     F.coalesce("articles", F.lit(0)).alias("articles")))
 
 
-def _partition_heavy_hitters(capacity: int):
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-        counts = None
-        for b in batches:
-            arrays = [a for a in b["filtered"] if a is not None and len(a)]
-            if not arrays:
-                continue
-            vc = pd.Series(np.concatenate(arrays)).value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        top = counts.sort_values(ascending=False, kind="stable").head(capacity)
-        yield pd.DataFrame({"term": top.index.astype(object), "count": top.values.astype("int64")})
-    return run
-
-
-def approx_top_terms(filtered: DataFrame, k: int = 100, capacity: int = 2000) -> DataFrame:
-    """Approximate k most frequent terms with count estimates.
-
-    Each partition counts its own tokens and keeps only its ``capacity`` most frequent terms,
-    so at most ``capacity`` rows per partition are shuffled. A dropped term's local count is at
-    most the partition's token count / ``capacity``, so every estimate is below the true count
-    by at most T / ``capacity`` (T = all tokens): 0.0005 T with the default.
-    """
-    local = filtered.select("filtered").mapInPandas(_partition_heavy_hitters(capacity),
-                                                    "term string, count long")
-    est = local.groupBy("term").agg(F.sum("count").alias("count"))
-    top = est.orderBy(F.desc("count"), F.asc("term")).limit(k)
+def approx_top_terms(filtered: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """Approximate k most frequent terms with count estimates, from a sketch of ``tracked`` terms."""
+    top = (filtered.select(F.explode("filtered").alias("term"))
+           .agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top")).select(F.explode("top").alias("t"))
+           .select(F.col("t.item").alias("term"), F.col("t.count").cast("long").alias("count")))
     return top.select(F.row_number().over(Window.orderBy(F.desc("count"), F.asc("term")))
                       .cast("int").alias("rank"), "term", "count")
 

@@ -138,39 +138,20 @@ def evaluate_tone_model(labelled: DataFrame, weights: DataFrame) -> DataFrame:
             .withColumn("recall", ratio("correct", "support").cast("double")))
 
 
-def fit_tone_weights(labelled: DataFrame, reg: float = 1e-4, max_iter: int = 200,
-                     vocab_size: int = 1 << 18) -> DataFrame:
-    """Learn ``(term, label, weight)`` so that the scoring rule above reproduces the labels.
+def fit_tone_weights(labelled: DataFrame) -> DataFrame:
+    """Learn ``(term, label, weight)`` for every term of the labelled texts and every label.
 
-    The scoring rule is a softmax over the mean weight of the text's tokens, i.e. a multinomial
-    logistic regression without intercept on L1-normalised term counts. Spark ML fits it across
-    the cluster; the coefficient matrix becomes the weights table.
+    A weight is the log of the term's share of the label's tokens, each term counted once more
+    than it occurs, so that the mean weight of a text is largest for the label it most resembles.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import CountVectorizer, Normalizer
-
-    rows = (labelled.filter(F.col("label").isin(*LABELS))
-            .select(word_tokens(F.col("text")).alias("tokens"),
-                    (F.array_position(F.array(*[F.lit(x) for x in LABELS]), F.col("label")) - 1)
-                    .cast("double").alias("y"))
-            .filter(F.size("tokens") > 0))
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab_size).fit(rows)
-    feats = Normalizer(inputCol="counts", outputCol="x", p=1.0).transform(cv.transform(rows))
-    lr = LogisticRegression(featuresCol="x", labelCol="y", family="multinomial", fitIntercept=False,
-                            regParam=reg, maxIter=max_iter, standardization=False)
-    model = lr.fit(feats)
-    import numpy as np
-    import pandas as pd
-
-    coef = model.coefficientMatrix.toArray()
-    full = np.zeros((len(LABELS), len(cv.vocabulary)))
-    full[: coef.shape[0]] = coef  # labels never seen in training keep weight 0
-    table = pd.DataFrame({
-        "term": np.repeat(np.array(cv.vocabulary, dtype=object), len(LABELS)),
-        "label": np.tile(np.array(LABELS, dtype=object), len(cv.vocabulary)),
-        "weight": full.T.reshape(-1),
-    })
-    return labelled.sparkSession.createDataFrame(table, "term string, label string, weight double")
+    tokens = (labelled.filter(F.col("label").isin(*LABELS))
+              .select("label", F.explode(word_tokens(F.col("text"))).alias("term")))
+    terms = tokens.groupBy("term").agg(*[F.count(F.when(F.col("label") == x, 1)).alias(x) for x in LABELS])
+    totals = terms.agg(F.count("*").alias("terms"), *[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in LABELS]).first()
+    return terms.select("term", F.explode(F.array(*[
+        F.struct(F.lit(x).alias("label"),
+                 F.log((F.col(x) + 1) / F.lit(float(totals[x] + totals["terms"] or 1))).alias("weight"))
+        for x in LABELS])).alias("w")).select("term", "w.label", "w.weight")
 
 
 # Result SQL (DuckDB dialect) for mention scoring.

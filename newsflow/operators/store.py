@@ -16,14 +16,17 @@ MENTION_COLUMNS = ("mention_id", "news_id", "kind", "sentence", "is_analyzed", "
 def dedupe_news_store(news: DataFrame) -> DataFrame:
     """One row per URL: the one with the smallest news_id, unchanged, plus ``copies``.
 
-    ``min`` over a struct led by news_id is combinable, so each map task sends at most one
-    row per URL to the shuffle even when one URL was stored very many times.
+    Repeated URLs are found from urls and ids alone. Only their ids meet the articles again, so a
+    job that needs no text never reads it.
     """
-    rest = [c for c in NEWS_COLUMNS if c != "url"]
-    return (news.groupBy("url")
-            .agg(F.min(F.struct(*rest)).alias("r"), F.count("*").alias("copies"))
-            .select(*[F.col(f"r.{c}").alias(c) if c != "url" else F.col("url")
-                      for c in NEWS_COLUMNS], "copies"))
+    repeated = (news.groupBy("url").agg(F.min("news_id").alias("first"), F.count("*").alias("n"))
+                .filter("n > 1"))
+    marks = (news.select("url", "news_id").join(repeated, "url")
+             .select("news_id", F.when(F.col("news_id") == F.col("first"), F.col("n"))
+                     .otherwise(0).alias("copies")))
+    return (news.select(*NEWS_COLUMNS).join(marks, "news_id", "left")
+            .withColumn("copies", F.coalesce("copies", F.lit(1)).cast("long"))
+            .filter("copies > 0").select(*NEWS_COLUMNS, "copies"))
 
 
 def pending_rows(news: DataFrame, mentions: DataFrame) -> DataFrame:

@@ -26,19 +26,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a text-heavy scan at least as many partitions as the cluster has task slots.
-
-    A Parquet file is split only at row-group boundaries, so a small or single-row-group file
-    scans as one or two tasks and leaves most cores idle during regex-heavy text jobs. Large
-    inputs already have many more splits than slots and pass through unchanged (no shuffle).
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def scan_pages(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The crawl log once per fetch_id, with ``page_kind`` 'listing' or 'article'.
 
