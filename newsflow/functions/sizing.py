@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_IDS = 5_000_000  # rows of one bigint column, about 100 MB as a hash table
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only when the table is proven to hold at most ``max_rows`` rows.

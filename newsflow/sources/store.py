@@ -49,37 +49,59 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def keyed_append(df: DataFrame, path: str, key: list[str], existing: DataFrame,
-                 partition_by: list[str] | None = None, check=None) -> DataFrame:
+                 partition_by: list[str] | None = None, prepare=None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not in ``existing``; returns what was new.
 
-    ``check(batch)`` may inspect the materialised batch and raise before anything reaches the
-    table. The new rows are written to a fresh folder of the batch log, then appended to the table, and
-    the returned frame reads the batch folder: lineage is cut at the write, so re-evaluating the
-    result (or losing an executor) cannot change what was appended.
+    ``prepare(batch)`` may change the materialised batch before it reaches the table. The new rows
+    are written to a fresh folder of the batch log, then appended to the table, and the returned
+    frame reads the batch folder: lineage is cut at the write, so re-evaluating the result (or
+    losing an executor) cannot change what was appended.
     """
     fresh = df.join(existing.select(*key), key, "left_anti")
     spark = df.sparkSession
-    # Each append first lands in its own new folder of the batch log next to the table.
-    batch = f"{path}_batches/{uuid.uuid4().hex}"
-    fresh.write.parquet(batch)
-    written = spark.read.schema(df.schema).parquet(batch)
-    if check is not None:
-        check(written)
+
+    def logged(rows: DataFrame) -> DataFrame:
+        # Each append first lands in its own new folder of the batch log next to the table.
+        batch = f"{path}_batches/{uuid.uuid4().hex}"
+        rows.write.parquet(batch)
+        return spark.read.schema(df.schema).parquet(batch)
+
+    written = logged(fresh)
+    if prepare is not None:
+        prepared = prepare(written)
+        written = written if prepared is written else logged(prepared)
     if partition_by:
         # One file per partition value and batch, instead of one per value and task.
         written.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     else:
         written.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(batch)
+    return written
 
 
-def id_check(existing: DataFrame, id_col: str):
-    """Reject a batch whose generated ids repeat among themselves or hit a stored id."""
-    def run(batch: DataFrame) -> None:
-        stats = batch.agg(F.count("*").alias("n"), F.countDistinct(id_col).alias("d")).first()
-        clash = batch.select(id_col).join(existing.select(id_col), id_col, "left_semi").limit(1).count()
-        if stats["n"] != stats["d"] or clash:
-            raise ValueError(f"generated {id_col} values collide; batch not appended")
+def free_ids(existing: DataFrame, id_col: str, key: list[str]):
+    """For ``keyed_append``: rows whose generated id is taken get another one.
+
+    A stored row keeps its id; among new rows the one with the smallest key does. The others get a
+    hash of the old id and their key, until no id is taken. A batch without clashes is returned as is.
+    """
+    def taken(batch: DataFrame) -> DataFrame:
+        row_key = F.struct(*key)
+        shared = (batch.groupBy(id_col).agg(F.min(row_key).alias("_owner"), F.max(row_key).alias("_last"))
+                  .filter("_owner <> _last").select(id_col, "_owner", F.lit(False).alias("_stored")))
+        stored = (batch.select(id_col).join(existing.select(id_col), id_col, "left_semi")
+                  .select(id_col, F.lit(None).cast(shared.schema["_owner"].dataType).alias("_owner"),
+                          F.lit(True).alias("_stored")))
+        return (shared.union(stored).groupBy(id_col)
+                .agg(F.max("_owner").alias("_owner"), F.max("_stored").alias("_stored")))
+
+    def run(batch: DataFrame) -> DataFrame:
+        columns = batch.columns
+        while not (clashes := taken(batch).checkpoint()).isEmpty():
+            moves = F.col("_stored") | (F.struct(*key) != F.col("_owner"))
+            batch = (batch.join(clashes, id_col, "left")
+                     .withColumn(id_col, F.when(moves, F.xxhash64(id_col, *key)).otherwise(F.col(id_col)))
+                     .select(*columns))
+        return batch
     return run
 
 
@@ -130,20 +152,26 @@ class ArticleStore:
         u = self.tonality_updates().dropDuplicates(["mention_id"])
         return upsert_tonality(self.all_mention_rows(), u)
 
-    def rejects(self) -> DataFrame:
+    def reject_log(self) -> DataFrame:
         return read_or_empty(self.spark, self.path("ingest_rejects"), REJECTS)
 
+    def rejects(self) -> DataFrame:
+        """URLs that could not be stored so far, each with the reason of its latest try."""
+        latest = F.max(F.struct("fetch_id", "reason")).alias("r")
+        return (self.reject_log().groupBy("url").agg(latest).select("url", "r.fetch_id", "r.reason")
+                .join(self.all_news_rows().select("url"), "url", "left_anti"))
+
     # Writes -------------------------------------------------------------------------------
 
     def append_news(self, rows: DataFrame) -> DataFrame:
         """Append articles whose URL is not stored yet; returns the rows appended now."""
         existing = self.all_news_rows()
         return keyed_append(rows.select(*NEWS_COLUMNS), self.path("news_added"), ["url"],
-                            existing, check=id_check(existing, "news_id"))
+                            existing, prepare=free_ids(existing, "news_id", ["url"]))
 
     def append_rejects(self, rows: DataFrame) -> DataFrame:
         return keyed_append(rows.select("url", "fetch_id", "reason"), self.path("ingest_rejects"),
-                            ["url"], self.rejects())
+                            ["url", "reason"], self.reject_log())
 
     def flag_analyzed(self, news_ids: DataFrame) -> DataFrame:
         rows = news_ids.select("news_id").distinct().withColumn("is_analyzed", F.lit(True))
@@ -152,11 +180,11 @@ class ArticleStore:
     def append_mentions(self, rows: DataFrame) -> DataFrame:
         """Append mention rows unless (news_id, kind, stripped sentence) is already stored."""
         from newsflow.functions.html import ustrip
+        key = ["news_id", "kind", "sentence"]
         existing = self.all_mention_rows().select(
             "news_id", "kind", ustrip(F.col("sentence")).alias("sentence"))
-        return keyed_append(rows.select(*MENTION_COLUMNS), self.path("mentions_added"),
-                            ["news_id", "kind", "sentence"], existing, partition_by=["kind"],
-                            check=id_check(self.all_mention_rows(), "mention_id"))
+        return keyed_append(rows.select(*MENTION_COLUMNS), self.path("mentions_added"), key, existing,
+                            partition_by=["kind"], prepare=free_ids(self.all_mention_rows(), "mention_id", key))
 
     def write_tonality(self, updates: DataFrame) -> DataFrame:
         return keyed_append(updates.select("mention_id", "tonality", "is_analyzed"),

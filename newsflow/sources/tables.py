@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow import schemas
-from newsflow.functions.ordered import exclusive_running_total
+from newsflow.functions.ordered import exclusive_running_total, previous_value
+from newsflow.functions.sizing import MAX_BROADCAST_IDS, broadcast_if_small
 from newsflow.sites import DEFAULT_PROFILE, SiteProfile
 
 
@@ -29,9 +30,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def scan_pages(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The crawl log once per fetch_id, with ``page_kind`` 'listing' or 'article'.
 
-    Repeated deliveries of a fetch are identical copies, so any one of them is kept.
+    Repeated deliveries of a fetch are identical copies, so any one of them is kept. They are found
+    from the ids alone, and only their pages are shuffled.
     """
-    return (crawl.dropDuplicates(["fetch_id"])
+    repeated = broadcast_if_small(crawl.groupBy("fetch_id").count().filter("count > 1").select("fetch_id"),
+                                  MAX_BROADCAST_IDS)
+    return (crawl.join(repeated, "fetch_id", "left_anti")
+            .unionByName(crawl.join(repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]))
             .withColumn("page_kind", F.when(F.col("url") == profile.listing_url, "listing")
                         .otherwise("article")))
 
@@ -46,28 +51,36 @@ def scan_persons(persons: DataFrame) -> DataFrame:
     return persons.filter(F.col("surname").isNotNull()).select("person_id", "surname")
 
 
-def scan_text_lines(news: DataFrame, partitions: int = 8) -> DataFrame:
-    """Lines of the corpus glued in ``news_id`` order with no separator, numbered from 1.
+def line_pieces(news: DataFrame, ranges: int | None = None) -> DataFrame:
+    """The corpus glued in ``news_id`` order with no separator, cut into lines: ``line_no, news_id, piece``.
 
     The glued string is never built. Each article is cut into pieces that end at a line break
     (``\n``, ``\r\n`` or ``\r``) or at the article's end; piece k of an article belongs to line
-    1 + (breaks in all earlier articles) + k. The breaks of earlier articles come from a
-    distributed running total, and pieces of one line (an article without a final break
-    continues into the next) are joined in order. A trailing break gives no empty last line.
+    1 + (breaks in all earlier articles) + k. A line feed that follows an earlier article's final
+    ``\r`` belongs to that break. Pieces keep their break; empty articles have none.
     """
-    pieces = (news.select("news_id", F.coalesce("text", F.lit("")).alias("text"))
-              .select("news_id", F.posexplode(F.regexp_extract_all(
-                  "text", F.lit(r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+$"), 0)).alias("pos", "piece")))
-    breaks = (news.select("news_id", F.size(F.regexp_extract_all(
-        F.coalesce("text", F.lit("")), F.lit(r"\r\n|\r|\n"), 0)).cast("long").alias("breaks")))
-    offsets = exclusive_running_total(breaks, "news_id", "breaks", "before", partitions)
-    numbered = (pieces.join(offsets.select("news_id", "before"), "news_id")
-                .withColumn("line_no", F.col("before") + F.col("pos") + 1))
-    return (numbered.groupBy("line_no")
-            .agg(F.array_join(F.sort_array(F.collect_list(F.struct("news_id", "piece")))
-                              .getField("piece"), "").alias("text"))
-            .select(F.col("line_no").cast("long"),
-                    F.regexp_replace("text", r"(?:\r\n|\r|\n)$", "").alias("text")))
+    texts = news.select("news_id", "text").filter("text <> ''")
+    breaks = F.size(F.regexp_extract_all("text", F.lit(r"\r\n|\r|\n"), 0))
+    edges = previous_value(texts.select("news_id", breaks.alias("breaks"), F.col("text").startswith("\n").alias("lf"),
+                                        F.col("text").endswith("\r").alias("cr")), "news_id", "cr", "after_cr", ranges)
+    split_break = F.col("lf") & F.coalesce("after_cr", F.lit(False))
+    counted = edges.select("news_id", split_break.alias("skip"), (F.col("breaks") - split_break.cast("int")).alias("breaks"))
+    offsets = exclusive_running_total(counted, "news_id", "breaks", "before", ranges).drop("breaks")
+    own = F.when(F.col("skip"), F.substr("text", F.lit(2))).otherwise(F.col("text"))
+    return (texts.join(offsets, "news_id")
+            .select("news_id", "before", F.posexplode(F.regexp_extract_all(
+                own, F.lit(r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+\z"), 0)).alias("pos", "piece"))
+            .select((F.col("before") + F.col("pos") + 1).cast("long").alias("line_no"), "news_id", "piece"))
+
+
+def scan_text_lines(news: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Lines of the glued corpus (see ``line_pieces``), numbered from 1, without their breaks.
+
+    A trailing break gives no empty last line. A line is one value, so it must fit into one task.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("news_id", "piece"))).getField("piece")
+    return (line_pieces(news, ranges).groupBy("line_no").agg(F.array_join(pieces, "").alias("text"))
+            .select("line_no", F.regexp_replace("text", r"(?:\r\n|\r|\n)\z", "").alias("text")))
 
 
 # Result SQL (DuckDB dialect) for the scans above.

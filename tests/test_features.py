@@ -1,6 +1,7 @@
 """Tokens, stop words, term counts, vocabulary, IDF and TF-IDF, with pyspark.ml parity."""
 
 import math
+import re
 
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover, Tokenizer
@@ -55,10 +56,19 @@ def test_parity_with_spark_ml(spark, small):
 def test_text_lines(spark):
     news = spark.createDataFrame([(3, "c\r\nd"), (1, "a\nb"), (2, "x\n\ny\n"), (4, "tail")],
                                  "news_id long, text string")
-    got = [r.text for r in scan_text_lines(news, partitions=3).orderBy("line_no").collect()]
+    got = [r.text for r in scan_text_lines(news, ranges=3).orderBy("line_no").collect()]
     assert got == "a\nbx\n\ny\nc\r\ndtail".splitlines()
 
 
+@pytest.mark.parametrize("texts", [["a\r", "\nb"], ["a\r", "", None, "\n", "\n\nb\r"], ["\n", "\r", "\n\r\n", "x"], ["", None]])
+def test_line_breaks_across_articles(spark, texts):
+    news = spark.createDataFrame([(i * 7, t) for i, t in enumerate(texts)], "news_id long, text string")
+    glued = re.sub("\r\n?", "\n", "".join(t or "" for t in texts))
+    for ranges in (1, 4):
+        got = [(r.line_no, r.text) for r in scan_text_lines(news, ranges).orderBy("line_no").collect()]
+        assert got == list(enumerate(glued.removesuffix("\n").split("\n") if glued else [], 1))
+
+
 def test_approx_top_terms_within_bound(spark, small):
     filt = T.filtered_tokens(read_table(spark, small, "news"), read_table(spark, small, "stop_words"))
     exact = {r.term: r["count"] for r in T.vocabulary(T.term_frequencies(filt)).collect()}
