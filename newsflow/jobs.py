@@ -136,6 +136,21 @@ def append_news(spark, root):
     return store.all_news_rows()
 
 
+def refresh_news_store(spark, root):
+    """The store with the values of each article's latest valid fetch, written and read back."""
+    from newsflow.plans.ingest import refresh_news
+    out = work_dir(spark, "refreshed-news")
+    refresh_news(_t(spark, root, "crawl_pages"), _t(spark, root, "news")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def crawl_to_sentiment(spark, root):
+    """Sentences added by one run of ingest, analysis and scoring, with their sentiment."""
+    from newsflow.plans.whole_run import crawl_to_sentiment as run
+    return run(_t(spark, root, "crawl_pages"), _store(spark, root, "whole-run"),
+               _t(spark, root, "place_phrases"), _t(spark, root, "tone_weights"))
+
+
 # Store -----------------------------------------------------------------------------------------
 
 def scan_corpus(spark, root):
@@ -169,6 +184,10 @@ def mention_backlog(spark, root):
     return ST.mention_backlog(_t(spark, root, "mention_rows"))
 
 
+def analysis_backlog_age(spark, root):
+    return ST.analysis_backlog_age(_t(spark, root, "news"))
+
+
 def comment_count_monthly(spark, root):
     return ST.comment_count_monthly(_t(spark, root, "news"))
 
@@ -294,6 +313,10 @@ def score_tonality(spark, root):
     return run_scoring(_store(spark, root, "tonality"), _t(spark, root, "tone_weights"))
 
 
+def tonality_drift(spark, root):
+    return S.tonality_drift(_t(spark, root, "mention_rows"), _t(spark, root, "news"), _t(spark, root, "tone_weights"))
+
+
 def upsert_tonality(spark, root):
     """The whole mention collection after one scoring run."""
     store = _store(spark, root, "tonality")
@@ -360,6 +383,10 @@ def corpus_features(spark, root):
     return out["tf_idf"]
 
 
+def trending_terms(spark, root):
+    return T.trending_terms(ST.dedupe_news_store(_t(spark, root, "news")), _t(spark, root, "stop_words"))
+
+
 def approx_distinct_terms(spark, root):
     return T.approx_distinct_terms(_t(spark, root, "news"), _t(spark, root, "stop_words"))
 

@@ -127,6 +127,43 @@ def approx_distinct_terms(news: DataFrame, stop_words: DataFrame, rsd: float = 0
                     F.col("distinct_terms").cast("long")))
 
 
+def trending_terms(news: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` words per month whose share of all words rose most against all earlier months."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+    counts = (news.select(F.date_format("published_at", "yyyy-MM").alias("month"),
+                          F.explode(without_stops(words, stop_list(stop_words))).alias("word"))
+              .filter("month IS NOT NULL").groupBy("month", "word").agg(F.count("*").alias("occurrences")))
+    earlier = (Window.unboundedPreceding, -1)
+    # One row per month, so a single window over all of them stays small.
+    months = (counts.groupBy("month").agg(F.sum("occurrences").alias("total"))
+              .withColumn("total_before", F.sum("total").over(Window.orderBy("month").rowsBetween(*earlier))))
+    before = F.sum("occurrences").over(Window.partitionBy("word").orderBy("month").rowsBetween(*earlier))
+    rise = F.col("occurrences") / F.col("total") - F.coalesce("before", F.lit(0)) / F.col("total_before")
+    ranked = Window.partitionBy("month").orderBy(F.desc("rise"), "word")
+    return (counts.withColumn("before", before).join(F.broadcast(months), "month").withColumn("rise", rise)
+            .filter("rise > 0").withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
+            .select("month", "rank", "word", "occurrences", "rise"))
+
+
+TRENDING_TERMS_SQL = r"""
+WITH articles AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY news_id) AS rn FROM news) WHERE rn = 1),
+words AS (
+  SELECT strftime(published_at, '%Y-%m') AS month, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS word FROM articles),
+c AS (SELECT month, word, count(*) AS n FROM words
+      WHERE month IS NOT NULL AND word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL) GROUP BY ALL),
+m AS (SELECT month, sum(n) AS total FROM c GROUP BY month),
+shares AS (
+  SELECT c.month, c.word, c.n, c.n / m.total
+         - (SELECT coalesce(sum(e.n), 0) FROM c e WHERE e.word = c.word AND e.month < c.month)
+         / (SELECT sum(x.total) FROM m x WHERE x.month < c.month) AS rise
+  FROM c JOIN m USING (month))
+SELECT month, CAST(rank AS INTEGER) AS rank, word, n AS occurrences, rise
+FROM (SELECT *, row_number() OVER (PARTITION BY month ORDER BY rise DESC, word) AS rank FROM shares WHERE rise > 0)
+WHERE rank <= 20
+"""
+
+
 def surname_mentions(news: DataFrame, persons: DataFrame) -> DataFrame:
     """Occurrences of each tracked surname (exact word, case-insensitive) across articles."""
     names = (persons.filter(F.col("surname").isNotNull())

@@ -12,7 +12,7 @@ shuffle carries one row per text, not one per token.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.html import ustrip
@@ -38,7 +38,8 @@ def softmax(logits: list[Column]) -> list[Column]:
 
 def score_texts(df: DataFrame, key, text: Column, weights: DataFrame,
                 max_weight_rows: int = 5_000_000) -> DataFrame:
-    """``(key..., scores)``: softmax scores of the five labels, in ``LABELS`` order, per row.
+    """``(key..., scores, known)`` per row: softmax scores of the five labels, in ``LABELS`` order, and
+    the number of known tokens.
 
     ``key`` is a column name or a list of names that identify a row of ``df``.
     """
@@ -52,7 +53,7 @@ def score_texts(df: DataFrame, key, text: Column, weights: DataFrame,
         *[F.sum(F.col("w")[i]).alias(f"s{i}") for i in range(n)])
     logits = [F.when(F.col("known") > 0, F.col(f"s{i}") / F.col("known")).otherwise(F.lit(0.0))
               for i in range(n)]
-    return sums.select(*keys, F.array(*softmax(logits)).alias("scores"))
+    return sums.select(*keys, F.array(*softmax(logits)).alias("scores"), "known")
 
 
 def long_scores(scored: DataFrame, key) -> DataFrame:
@@ -95,6 +96,21 @@ def score_pending(mentions: DataFrame, weights: DataFrame, k: int = 4) -> DataFr
                          F.lit(True).alias("is_analyzed"))
 
 
+def tonality_drift(mentions: DataFrame, news: DataFrame, weights: DataFrame) -> DataFrame:
+    """Share of each top label among the pending sentences, per month of their article.
+
+    ``unknown`` counts the sentences without any word that the weights know.
+    """
+    pending = mentions.filter(F.col("is_analyzed") == F.lit(False))
+    scored = (score_texts(pending, "mention_id", ustrip(F.col("sentence")), weights)
+              .select("mention_id", predicted_label(F.col("scores")).alias("label"), "known"))
+    months = news.filter("published_at IS NOT NULL").select("news_id", F.date_format("published_at", "yyyy-MM").alias("month"))
+    counts = (pending.select("mention_id", "news_id").join(scored, "mention_id").join(months, "news_id")
+              .groupBy("month", "label").agg(F.count("*").alias("sentences"), F.count_if(F.col("known") == 0).alias("unknown")))
+    share = F.col("sentences") / F.sum("sentences").over(Window.partitionBy("month"))
+    return counts.select("month", "label", "sentences", share.alias("share"), "unknown")
+
+
 def upsert_tonality(mentions: DataFrame, updates: DataFrame) -> DataFrame:
     """Every mention row; rows with an update get its tonality and flag, others are unchanged.
 

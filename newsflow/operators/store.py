@@ -38,6 +38,16 @@ def pending_rows(news: DataFrame, mentions: DataFrame) -> DataFrame:
                                  F.col("mention_id").alias("id"))))
 
 
+def analysis_backlog_age(news: DataFrame) -> DataFrame:
+    """Pending articles per publication month, and how much older than the latest article the oldest is."""
+    latest = news.agg(F.max("published_at")).first()[0]
+    return (pending_news(news).filter("published_at IS NOT NULL")
+            .groupBy(F.date_format("published_at", "yyyy-MM").alias("month"))
+            .agg(F.count("*").alias("pending"), F.min("published_at").alias("oldest_published_at"))
+            .withColumn("oldest_age_minutes", F.timestamp_diff(
+                "MINUTE", F.col("oldest_published_at"), F.lit(latest).cast("timestamp_ntz")).cast("long")))
+
+
 def pending_news(news: DataFrame) -> DataFrame:
     """Articles awaiting mention extraction (a NULL flag is not pending)."""
     return news.filter(F.col("is_analyzed") == F.lit(False))
@@ -101,6 +111,12 @@ UNION ALL
 SELECT 'mention_rows' AS source, mention_id AS id FROM mention_rows WHERE is_analyzed = false
 """
 
+ANALYSIS_BACKLOG_AGE_SQL = """
+SELECT strftime(published_at, '%Y-%m') AS month, count(*) AS pending, min(published_at) AS oldest_published_at,
+       datesub('minute', min(published_at), (SELECT max(published_at) FROM news)) AS oldest_age_minutes
+FROM news WHERE is_analyzed = false AND published_at IS NOT NULL GROUP BY 1
+"""
+
 MARK_ANALYZED_SQL = """
 SELECT news_id, url, title, published_at, text, comment_count,
        CASE WHEN is_analyzed = false THEN true ELSE is_analyzed END AS is_analyzed

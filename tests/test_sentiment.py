@@ -88,3 +88,14 @@ def test_evaluation_against_brute_force(spark, small):
         else:
             assert got[lab].precision is None
     assert got["all"].correct == sum(1 for t, p in pred if t == p)
+
+
+def test_drift_counts_top_labels_per_month(spark):
+    """Made-up sentences: two labels in one month, one without known words, and one without an article."""
+    weights = spark.createDataFrame([("good", "positive", 2.0), ("bad", "negative", 2.0)], "term string, label string, weight double")
+    news = spark.sql("SELECT 1L AS news_id, TIMESTAMP_NTZ'2022-03-05' AS published_at")
+    rows = [(1, 1, "good", False), (2, 1, "Bad\n", False), (3, 1, "bad bad", False), (4, 1, "other", False),
+            (5, 1, "good", True), (6, 9, "good", False), (7, 1, "good", None)]
+    mentions = spark.createDataFrame(rows, "mention_id long, news_id long, sentence string, is_analyzed boolean")
+    got = {r.label: (r.month, r.sentences, r.share, r.unknown) for r in S.tonality_drift(mentions, news, weights).collect()}
+    assert got == {"positive": ("2022-03", 1, 0.25, 0), "negative": ("2022-03", 3, 0.75, 1)}

@@ -9,6 +9,7 @@ from newsflow.operators.extract import listing_links
 from newsflow.plans.analyze import analyze_news, routed_rows
 from newsflow.plans.ingest import ingest_news
 from newsflow.plans.tonality import score_tonality
+from newsflow.plans.whole_run import crawl_to_sentiment
 from newsflow.sources.store import ArticleStore
 from newsflow.sources.tables import read_table
 
@@ -90,3 +91,14 @@ def test_rejects_forget_stored_urls_and_keep_the_latest_reason(spark, store):
     for tries in ([(known, None, "not_fetched"), ("u", None, "not_fetched")], [("u", 7, "title")]):
         store.append_rejects(spark.createDataFrame(tries, "url string, fetch_id long, reason string"))
     assert [tuple(r) for r in store.rejects().collect()] == [("u", 7, "title")]
+
+
+def test_whole_run_leaves_nothing_pending(spark, odd, store):
+    tables = [read_table(spark, odd, t) for t in ("place_phrases", "tone_weights")]
+    crawl = read_table(spark, odd, "crawl_pages")
+    rows = crawl_to_sentiment(crawl, store, *tables).collect()
+    assert rows and len({(r.url, r.kind, r.sentence) for r in rows}) == len(rows)
+    assert all(r.label and 0.2 <= r.score <= 1 for r in rows)
+    for table in (store.news(), store.mentions()):
+        assert table.filter(F.col("is_analyzed") == F.lit(False)).count() == 0
+    assert crawl_to_sentiment(crawl, store, *tables).count() == 0
