@@ -21,13 +21,21 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as Python's str.strip() sees it, written as a Java regex class.
-UNICODE_SPACE = r"[\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u001c-\u001f]"
+# Unicode white space as Python's str.strip() sees it.
+UNICODE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 # A character reference, other text up to the next one, or a lone ampersand.
 REFERENCE_OR_TEXT = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z][a-zA-Z0-9]*);|[^&]+|&"
 
 
+def up_to(*ends: str) -> str:
+    """Regex of everything before the first of the given tags, or all there is.
+
+    It only stops to look at ``<``, which is much faster than ``.*?`` on page text.
+    """
+    return rf"[^<]*+(?:<(?!{'|'.join(ends)})[^<]*+)*+"
+
+
 def java_quote(text: str) -> str:
     """Escape a literal for use inside a Java regular expression."""
     return re.sub(r"([\\.^$|?*+()\[\]{}\-])", r"\\\1", text)
@@ -35,13 +43,13 @@ def java_quote(text: str) -> str:
 
 def ustrip(col: Column) -> Column:
     """Strip outer Unicode white space (newlines and no-break spaces included)."""
-    return F.regexp_replace(col, rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
+    return F.trim(col, F.lit(UNICODE_SPACE))
 
 
 def without_scripts(html: Column) -> Column:
     """Drop scripts, styles and comments, whose content is not page text."""
     return F.regexp_replace(
-        html, r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->", "")
+        html, rf"(?i)<(?:(script|style)\b{up_to(r'/\1\s*>')}</\1\s*>|!--(?s:.*?)-->)", "")
 
 
 def decode_entities(col: Column) -> Column:
@@ -58,7 +66,7 @@ def decode_entities(col: Column) -> Column:
                 .otherwise(F.coalesce(F.try_element_at(known, piece), piece)))
 
     pieces = F.regexp_extract_all(col, F.lit(REFERENCE_OR_TEXT), 0)
-    return F.when(F.contains(col, F.lit("&")), F.array_join(F.transform(pieces, decoded), "")).otherwise(col)
+    return F.array_join(F.transform(pieces, decoded), "")
 
 
 def element_text(inner: Column) -> Column:
@@ -77,7 +85,8 @@ def open_tag(tag: str, cls: str) -> str:
 
 def first_element_inner(html: Column, tag: str, cls: str) -> Column:
     """Inner HTML of the first closed ``tag`` element with class exactly ``cls``; NULL if none."""
-    whole = F.regexp_substr(html, F.lit(rf"(?s){open_tag(tag, cls)}.*?</(?i:{tag})\s*>"))
+    end = rf"/(?i:{tag})\s*>"
+    whole = F.regexp_substr(html, F.lit(f"{open_tag(tag, cls)}{up_to(end)}<{end}"))
     return F.regexp_replace(whole, rf"(?is)^<{tag}\b[^>]*>|</{tag}\s*>$", "")
 
 
@@ -87,8 +96,8 @@ def first_element_text(html: Column, tag: str, cls: str) -> Column:
 
 
 def article_region(html: Column) -> Column:
-    """The ``<article>`` element (to its end tag or the end of the page), else the whole page."""
-    region = F.regexp_substr(html, F.lit(r"(?is)<article\b.*?(?:</article\s*>|$)"))
+    """The ``<article>`` element (up to its end tag or the end of the page), else the whole page."""
+    region = F.regexp_substr(html, F.lit(rf"(?i)<article\b{up_to(r'/article\s*>')}"))
     return F.coalesce(region, html)
 
 
@@ -98,7 +107,7 @@ def paragraph_texts(html: Column, cls: str) -> Column:
     A paragraph ends at its ``</p>``, at the next ``<p`` or at the end of the article, so an
     unclosed last paragraph still counts.
     """
-    pattern = rf"(?s){open_tag('p', cls)}(.*?)(?=(?i:</p\s*>|<p\b|</article\s*>)|$)"
+    pattern = rf"{open_tag('p', cls)}({up_to(r'(?i:/p\s*>|p\b|/article\s*>)')})"
     inner = F.regexp_extract_all(article_region(html), F.lit(pattern), 1)
     return F.transform(inner, element_text)
 

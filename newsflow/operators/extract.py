@@ -87,15 +87,15 @@ def extract_fields(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
 
     Keeps ``fetched_at`` so callers can order fetches. Does not de-duplicate.
     """
-    # The script-free page is one column, so each field reads it instead of recomputing it.
+    # What several fields or parts of a field read is a column first, so it is computed once.
     staged = fetches.select("fetch_id", "url", "fetched_at", _page(fetches).alias("_page"))
     page = F.col("_page")
-    rec = staged.select(
-        "fetch_id", "url", "fetched_at",
-        title_expr(page, profile).alias("title"),
-        parse_russian_date(raw_date_expr(page, profile)).alias("published_at"),
-        F.array_join(H.paragraph_texts(page, profile.paragraph_class), sep).alias("text"),
-        comment_count_expr(raw_counter_expr(page, profile), profile).alias("comment_count"))
+    raw = staged.select(
+        "fetch_id", "url", "fetched_at", title_expr(page, profile).alias("title"),
+        raw_date_expr(page, profile).alias("_date"), raw_counter_expr(page, profile).alias("_counter"),
+        F.array_join(H.paragraph_texts(page, profile.paragraph_class), sep).alias("text"))
+    rec = raw.select("fetch_id", "url", "fetched_at", "title", parse_russian_date(F.col("_date")).alias("published_at"),
+                     "text", comment_count_expr(F.col("_counter"), profile).alias("comment_count"))
     error = (F.when(F.col("title").isNull(), "title")
              .when(F.col("published_at").isNull(), "date")
              .when(F.col("comment_count").isNull(), "comments"))
