@@ -45,13 +45,17 @@ def word_tokens(text: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """Lower-case and read ё as е."""
-    return F.translate(F.lower(text), "ё", "е")
+    return F.replace(F.lower(text), F.lit("ё"), F.lit("е"))
 
 
 def stem(token: Column) -> Column:
-    """Drop the longest listed ending that leaves at least two letters or digits."""
-    endings = "|".join(sorted(STEM_ENDINGS, key=len, reverse=True))
-    return F.regexp_replace(token, rf"^([\p{{L}}\p{{N}}]{{2,}}?)(?:{endings})$", "$1")
+    """Drop the longest listed ending that leaves at least two letters or digits of a word."""
+    size = F.char_length(token)
+    found = F
+    for n in sorted({len(e) for e in STEM_ENDINGS}, reverse=True):
+        endings = [e for e in STEM_ENDINGS if len(e) == n]
+        found = found.when((size >= n + 2) & F.substring(token, -n, n).isin(endings), F.left(token, size - n))
+    return found.otherwise(token)
 
 
 def stem_tokens(text: Column) -> Column:

@@ -128,6 +128,8 @@ def person_candidates(sents: DataFrame) -> DataFrame:
     Returns ``(news_id, sentence_no, word_no, person, tok_start, tok_len, sentence)`` where the
     token columns locate the name among the sentence's letter/digit runs.
     """
+    # Only sentences with capital letters in two neighbouring words can hold a name.
+    sents = sents.filter(F.col("sentence").rlike(r"\p{Lu}\S* \S*\p{Lu}"))
     words = F.regexp_extract_all(F.col("sentence"), F.lit(r"(\S+)(\s*)"), 1)
     seps = F.regexp_extract_all(F.col("sentence"), F.lit(r"(\S+)(\s*)"), 2)
     staged = sents.select(*SENTENCE_KEY, "sentence", words.alias("words"), seps.alias("seps"))
