@@ -32,14 +32,14 @@ def _tempered(tokens: dict, power: float) -> dict:
 
 
 def sampling_rates(docs: DataFrame, source_power: float = 0.7, language_shares: dict[str, float] | None = None,
-                   topic_shares: dict[str, float] | None = None, keep: float = 0.5, rounds: int = 50) -> DataFrame:
-    """Sampling probability for each source, language and topic: ``source, slice, rate``.
+                   topic_shares: dict[str, float] | None = None, keep: float = 1.0, rounds: int = 50) -> DataFrame:
+    """How often to take a document of each source, language and topic: ``source, lang, topic, rate``.
 
     ``docs`` has ``source, lang, topic, tokens``. Token weights start at what there is and are scaled
     in turn to the target shares of sources, languages and topics until all three fit. Target
     shares are given or, by default, the present share to the power ``source_power``, renormalised.
-    Rates are proportional to weight over tokens, so that about ``keep`` of all tokens stay; no
-    rate is over 1, which leaves groups too small for their target below it.
+    Rates are weight over tokens, scaled so that the mix has ``keep`` times the tokens there are. A
+    rate over 1 repeats documents: groups too small for their target reach it that way.
 
     Languages and topics must be few (each pair is a column of one row per source); sources may be
     many: their table stays distributed, and each round returns one row of sums to the driver.
@@ -93,25 +93,22 @@ def sampling_rates(docs: DataFrame, source_power: float = 0.7, language_shares:
         [F.struct(F.lit(0).alias("slice"), F.lit(0.0).alias("tokens"), F.lit(0.0).alias("weight"))])).alias("c"))
     long = (long.select("source", "c.*").filter("tokens > 0")
             .withColumn("ratio", F.col("weight") / F.col("tokens")).checkpoint())
-    scale = keep
-    for _ in range(30):
-        kept = long.agg(F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("ratio") * scale))).first()[0] or 0.0
-        if not kept or abs(kept / (keep * total) - 1) < 0.001 or scale > 1e6:
-            break
-        scale *= keep * total / kept
+    scale = keep * total / (long.agg(F.sum("weight")).first()[0] or 1.0) if slices else keep
     names = docs.sparkSession.createDataFrame(
         [(i, *k) for i, k in enumerate(slices)], "slice int, lang string, topic string")
     return (long.join(F.broadcast(names), "slice")
-            .select("source", "lang", "topic", F.least(F.lit(1.0), F.col("ratio") * scale).alias("rate")))
+            .select("source", "lang", "topic", (F.col("ratio") * scale).alias("rate")))
 
 
 def mix_sources(docs: DataFrame, topics: dict[str, list[str]] | None = None, seed: int = 11,
                 broadcast_sources: int = 100_000, **targets) -> DataFrame:
-    """Decide for each document whether the mix keeps it: all columns and a struct ``mix``.
+    """Decide for each document how often the mix has it: all columns and a struct ``mix``.
 
     The struct has ``topic``, ``n_tokens`` (estimated from the text's bytes), ``rate`` (see
-    ``sampling_rates``) and ``kept``. Sampling draws a number from a hash of ``doc_id`` and text, so
-    a repeated run or a recomputed task decides alike, and repeated rows stay or go together.
+    ``sampling_rates``), ``kept`` and ``copies``. A document is taken as often as the whole part of its
+    rate says, and once more with the rest as probability; it is kept if that is not 0. The draw is
+    a hash of ``doc_id`` and text, so a repeated run or a recomputed task decides alike, and
+    repeated rows stay or go together.
 
     Null sources and languages are groups of their own. Empty texts have no weight and are
     not kept. A column of ``docs`` named ``mix`` is replaced. An empty table gives no rows.
@@ -126,10 +123,11 @@ def mix_sources(docs: DataFrame, topics: dict[str, list[str]] | None = None, see
         lookup = F.broadcast(lookup)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rate = F.coalesce("_rate", F.lit(0.0))
+    copies = F.when(F.col("mix.n_tokens") > 0, F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).otherwise(0)
     marked = docs.withColumn("mix", mark)
     cell = F.struct(F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
                     F.col("mix.topic").alias("topic"))
     return (marked.join(lookup, cell.eqNullSafe(F.col("_cell")), "left")
             .withColumn("mix", F.struct("mix.topic", "mix.n_tokens", rate.alias("rate"),
-                                        ((F.col("mix.n_tokens") > 0) & (draw < rate)).alias("kept")))
+                                        (copies > 0).alias("kept"), copies.alias("copies")))
             .drop("_cell", "_rate"))

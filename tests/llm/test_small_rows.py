@@ -126,6 +126,19 @@ def test_mix_reaches_its_targets(spark):
     assert kept["a", "en"] + kept["b", "en"] == pytest.approx(4000, rel=0.01)
 
 
+def test_small_groups_reach_their_targets_by_repeats(spark):
+    """Made-up documents: a rare source of 60 texts gets half of the mix, which is as large as the input."""
+    rows = [(i, "rare" if i < 60 else "big", "en", f"some words of text {i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    mixed = mixing.mix_sources(docs, source_power=0.0).select("source", "mix.*").collect()
+    tokens = {s: sum(r.copies * r.n_tokens for r in mixed if r.source == s) for s in ("rare", "big")}
+    whole = sum(r.n_tokens for r in mixed)
+    assert tokens == {s: pytest.approx(whole / 2, rel=0.05) for s in tokens}
+    assert all(r.kept == (r.copies > 0) for r in mixed)
+    with_copies = corpus_pipeline.mix_sources(spark, docs.withColumn("copies", F.lit(1)), "")
+    assert with_copies.agg(F.max("copies")).first()[0] > 1
+
+
 def test_page_frames_are_left_out(spark):
     """A made-up page with kinds of frames that the learning pages lack."""
     page = "<nav><ul><li><a>m</a></li></ul></nav><div class=ad>buy</div><article><h1>T</h1><p>One text.<p>Two &amp; more</article><footer>f</footer>"
