@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.llm.columns import text_or_empty
+from newsflow.llm.columns import WORD, text_or_empty
 
-# The first topic with one of its marks in a text names it; texts without any are general.
+# The first pattern found names the topic; texts without any are general.
 TOPICS = {
-    "legal": ["License", "license", "LICENSE", "Copyright", "copyright", "COPYRIGHT"],
-    "technical": ["://", "@", "password", "token =", "api_key"],
-    "tabular": [" | "],
+    "legal": r"(?i)licen[sc]e|copyright|warranty",
+    "technical": r"(?i)https?://|\b\w+@\w+\.\w+|\b\d{1,3}(?:\.\d{1,3}){3}\b|\b(?:password|token|api_?key)\b",
+    "tabular": r" \| ",
 }
-BYTES_PER_TOKEN = 4
 
 
-def topic_of(text: Column, topics: dict[str, list[str]]) -> Column:
-    """Name of the first topic with a mark in the text, else ``general``."""
-    return F.coalesce(*[F.when(reduce(or_, [F.contains(text, F.lit(m)) for m in marks]), F.lit(name))
-                        for name, marks in topics.items()], F.lit("general"))
+def topic_of(text: Column, topics: dict[str, str]) -> Column:
+    """Name of the first topic whose pattern occurs in the text, else ``general``."""
+    return F.coalesce(*[F.when(text.rlike(p), F.lit(name)) for name, p in topics.items()], F.lit("general"))
 
 
 def _tempered(tokens: dict, power: float) -> dict:
@@ -44,7 +39,7 @@ def sampling_rates(docs: DataFrame, source_power: float = 0.7, language_shares:
     Languages and topics must be few (each pair is a column of one row per source); sources may be
     many: their table stays distributed, and each round returns one row of sums to the driver.
     """
-    cells = docs.groupBy("source", "lang", "topic").agg(F.sum("tokens").cast("double").alias("tokens"))
+    cells = docs.groupBy("source", "lang", "topic").agg(F.sum("tokens").cast("double").alias("tokens")).checkpoint()
     sizes = {tuple(r)[:2]: r[2] for r in cells.groupBy("lang", "topic").agg(F.sum("tokens")).collect()}
     slices = sorted((k for k, n in sizes.items() if n), key=str)
     columns = [f"t{i}" for i in range(len(slices))]
@@ -100,22 +95,22 @@ def sampling_rates(docs: DataFrame, source_power: float = 0.7, language_shares:
             .select("source", "lang", "topic", (F.col("ratio") * scale).alias("rate")))
 
 
-def mix_sources(docs: DataFrame, topics: dict[str, list[str]] | None = None, seed: int = 11,
+def mix_sources(docs: DataFrame, topics: dict[str, str] | None = None, seed: int = 11,
                 broadcast_sources: int = 100_000, **targets) -> DataFrame:
     """Decide for each document how often the mix has it: all columns and a struct ``mix``.
 
-    The struct has ``topic``, ``n_tokens`` (estimated from the text's bytes), ``rate`` (see
+    The struct has ``topic``, ``n_tokens`` (words cut at ASCII white space), ``rate`` (see
     ``sampling_rates``), ``kept`` and ``copies``. A document is taken as often as the whole part of its
     rate says, and once more with the rest as probability; it is kept if that is not 0. The draw is
     a hash of ``doc_id`` and text, so a repeated run or a recomputed task decides alike, and
     repeated rows stay or go together.
 
-    Null sources and languages are groups of their own. Empty texts have no weight and are
-    not kept. A column of ``docs`` named ``mix`` is replaced. An empty table gives no rows.
+    Null sources and languages are groups of their own. Texts without words have no weight and
+    are not kept. A column of ``docs`` named ``mix`` is replaced. An empty table gives no rows.
     """
     text = text_or_empty()
     mark = F.struct(topic_of(text, topics or TOPICS).alias("topic"),
-                    F.ceil(F.octet_length(text) / BYTES_PER_TOKEN).cast("long").alias("n_tokens"))
+                    F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_tokens"))
     facts = docs.select(F.col("source").cast("string"), F.col("lang").cast("string"), mark.alias("mix"))
     rates = sampling_rates(facts.select("source", "lang", "mix.topic", F.col("mix.n_tokens").alias("tokens")), **targets)
     lookup = rates.select(F.struct("source", "lang", "topic").alias("_cell"), F.col("rate").alias("_rate"))

@@ -139,6 +139,14 @@ def test_small_groups_reach_their_targets_by_repeats(spark):
     assert with_copies.agg(F.max("copies")).first()[0] > 1
 
 
+def test_topics_and_words_of_a_mix(spark):
+    """Made-up texts: topics by pattern whatever the case, and words counted alike in every script."""
+    texts = {"Under this LICENCE": ("legal", 3), "no Warranty": ("legal", 2), "host 10.0.0.1 is up": ("technical", 4),
+             "Password lost": ("technical", 2), "meet @ noon": ("general", 3), "два слова": ("general", 2), " \n": ("general", 0)}
+    docs = spark.createDataFrame([(i, t, "s", "en") for i, t in enumerate(texts)], "doc_id long, text string, source string, lang string")
+    assert {r.text: (r.topic, r.n_tokens) for r in mixing.mix_sources(docs).select("text", "mix.*").collect()} == texts
+
+
 def test_page_frames_are_left_out(spark):
     """A made-up page with kinds of frames that the learning pages lack."""
     page = "<nav><ul><li><a>m</a></li></ul></nav><div class=ad>buy</div><article><h1>T</h1><p>One text.<p>Two &amp; more</article><footer>f</footer>"
