@@ -5,11 +5,11 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
-import gzip
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,12 +22,14 @@ RULES = [  # kind, pattern, group that must have the least length, least length
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 ]
-URL = re.compile(r"[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
-ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|[!-\[\]-~])*?"
-                     r"\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|[!-\[\]-~])*")
+RUN = re.compile(r"[!-~]+")
+ESCAPES = [re.compile(r"%([0-9A-Fa-f]{2})"), re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")]
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-READABLE = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f-\x9f�]*")
-LARGEST_LAYER = 64 << 20
+OPENERS = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj,
+           b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
+PIECE = 4 << 20
+# Up to the last place that no secret or encoded passage reaches across.
+WHOLE = re.compile(rb".*(?:[\x00-\x1f]|(?<=[0-9A-Za-z])\x20(?=[0-9A-Za-z]))", re.DOTALL)
 
 
 def _find(text: str) -> list[tuple[str, int, int]]:
@@ -36,72 +38,111 @@ def _find(text: str) -> list[tuple[str, int, int]]:
             for m in pattern.finditer(text) if len(m[group]) >= least]
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Content of gzip, zlib, bz2 or xz data, or None if it is none of these or too large."""
-    openers = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj,
-               b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
-    for magic, opener in openers.items():
-        if data.startswith(magic):
-            try:
-                content = opener().decompress(data, LARGEST_LAYER + 1)
-            except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError, gzip.BadGzipFile):
-                return None
-            return content if len(content) <= LARGEST_LAYER else None
-    return None
-
-
-def _readable(data: bytes | None) -> str | None:
-    """The data as text, or None if it is not UTF-8 or has control characters."""
-    try:
-        text = (data or b"").decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and READABLE.fullmatch(text) else None
-
-
-def _unwrap(text: str) -> Iterator[tuple[int, int, str]]:
-    """Encoded passages of a layer: start, end and decoded content."""
-    from urllib.parse import unquote_to_bytes
-
-    if "%" in text:
-        for m in URL.finditer(text):
-            if inner := _readable(unquote_to_bytes(m[0])):
-                yield *m.span(), inner
-    if "\\u" in text or "\\x" in text:
-        for m in ESCAPED.finditer(text):
-            inner = re.sub(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))", lambda e: chr(int(e[1] or e[2], 16)), m[0])
-            yield *m.span(), inner.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+def _inflate(data: bytes) -> Iterator[bytes]:
+    """Content of all members of gzip, zlib, bz2 or xz data in pieces; up to the damage if it is damaged."""
+    while opener := next((o for magic, o in OPENERS.items() if data.startswith(magic)), None):
+        member = opener()
+        try:
+            while not member.eof:
+                piece = member.decompress(data, PIECE)
+                data = getattr(member, "unconsumed_tail", b"")
+                if piece:
+                    yield piece
+                elif not data:
+                    break
+        except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
+            return
+        data = member.unused_data.lstrip(b"\0")
+
+
+def _contents(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """The data and all that is compressed in it, in pieces that cut no secret, each with its depth."""
+    waiting, seen = [(data, 0)], {data}
+    while waiting:
+        data, depth = waiting.pop()
+        yield data, depth
+        rest, packed = b"", None
+        for piece in _inflate(data):
+            if packed is None:
+                packed = [] if piece.startswith(tuple(OPENERS)) else False
+            if packed is not False:
+                packed.append(piece)
+            end = m.end() if (m := WHOLE.match(piece)) else 0
+            if end:
+                yield rest + piece[:end], depth + 1
+                rest = b""
+            rest += piece[end:]
+        if rest:
+            yield rest, depth + 1
+        if packed and (inner := b"".join(packed)) not in seen:
+            seen.add(inner)
+            waiting.append((inner, depth + 1))
+
+
+def _unescape(run: str, escape: re.Pattern, places: Sequence[int]) -> tuple[str, array]:
+    """A run without its escapes, and the place of each of its characters and of its end."""
+    parts, kept, at = [], array("q"), 0
+    for m in escape.finditer(run):
+        parts += run[at:m.start()], chr(int(m[m.lastindex], 16))
+        kept.extend(places[at:m.start() + 1])
+        at = m.end()
+    kept.extend(places[at:])
+    return "".join([*parts, run[at:]]), kept
+
+
+def _unwrap(text: str, places: Sequence[int] | None, outer: tuple[int, int] | None) -> Iterator[tuple]:
+    """Encoded passages of a layer: content, places of its characters or None, span, and layers opened.
+
+    Bytes become one character each: all that is looked for is ASCII, whatever stands beside it.
+    """
+    for escape, mark in zip(ESCAPES, ("%", "\\"), strict=True):
+        for m in RUN.finditer(text) if mark in text else ():
+            if mark in m[0] and escape.search(m[0]):
+                own = None if outer else places[m.start():m.end() + 1]
+                inner, kept = _unescape(m[0], escape, own or range(len(m[0]) + 1))
+                yield inner, None if outer else kept, outer, 1
     for m in BASE64.finditer(text):
         body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         try:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
         except (binascii.Error, ValueError):
             continue
-        if inner := _readable(_inflate(data) or data):
-            yield *m.span(), inner
+        for content, depth in _contents(data):
+            yield content.decode("latin-1"), None, outer or (places[m.start()], places[m.end()]), depth + 1
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """Kind, start, end and depth of each secret; positions are code points of the whole text.
 
     Works off a list of layers: each layer is scanned, and its encoded passages become new
-    layers. A secret inside a passage gets the passage's span in the outermost text. A passage
-    whose content was seen before is skipped, so the work ends where nothing new decodes.
+    layers. Under URL and Unicode escapes each secret has its own span, with an escaped closing quote;
+    in base64 it gets the span of the outermost base64 passage. A passage whose content was seen
+    before is skipped, so the work ends where nothing new decodes.
     """
     text = text or ""
-    found = {span: 0 for span in _find(text)}
-    layers = [(text, None, 0)]
-    seen = {text}
+    found: dict[tuple[str, int, int], int] = {}
+    layers = [iter([(text, range(len(text) + 1), None, 0)])]
+    depths, seen = [0], set()
     while layers:
-        layer, outer, depth = layers.pop()
-        for start, end, inner in _unwrap(layer):
-            span = outer or (start, end)
-            if inner == layer[start:end] or (inner, span) in seen:
-                continue
-            seen.add((inner, span))
-            for kind, _, _ in _find(inner):
-                found.setdefault((kind, *span), depth + 1)
-            layers.append((inner, span, depth + 1))
+        layer = next(layers[-1], None)
+        if layer is None:
+            layers.pop()
+            depths.pop()
+            continue
+        inner, places, outer, opened = layer
+        key = (inner, outer or (places[0], places[-1]))
+        if key in seen:
+            continue
+        seen.add(key)
+        depth = depths[-1] + opened
+        for kind, start, end in _find(inner):
+            if not outer:
+                quoted = inner[end:end + 1] in ("'", '"') and places[end + 1] - places[end] > 1
+                start, end = places[start], places[end + quoted]
+            span = (kind, *(outer or (start, end)))
+            found[span] = min(depth, found.get(span, depth))
+        layers.append(_unwrap(inner, places, outer))
+        depths.append(depth)
     return sorted(((*span, depth) for span, depth in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
@@ -110,8 +151,8 @@ def secrets(text: Column) -> Column:
 
     ``assign`` is a value given to a password, token or key name, ``access`` an access key id and
     ``hex`` a long hexadecimal string. Positions count code points, the end is exclusive.
-    ``depth`` is 0 for a secret in plain sight and else the number of layers around it; its span
-    is then that of the encoded passage. Layers that inflate to over 64 MB are not opened.
+    ``depth`` is 0 for a secret in plain sight and else the number of layers around it; see
+    ``find_secrets`` for its span. Compressed data is read to its end, whatever its size.
     Null and empty texts have none.
     """
     @F.pandas_udf("array<struct<kind string, start long, end long, depth int>>")

@@ -1,6 +1,7 @@
 """Operators on small hand-made tables with nulls, empty and long texts, repeats and clashing names."""
 
 import base64
+import bz2
 import gzip
 import random
 import urllib.parse
@@ -94,6 +95,18 @@ def test_secrets_under_layers():
     assert secret_scan.find_secrets("plain words, 100%25 fine, aGVsbG8gd29ybGQgaGVsbG8=") == []
 
 
+def test_secrets_in_nested_mixed_and_long_layers():
+    """Made-up secrets behind double compression, bytes that are not UTF-8, later members and much text."""
+    inner = b"password=made-up-value"
+    long = b"some words\n" * 7_000_000
+    for data in (gzip.compress(gzip.compress(inner)), b"\xe9\x00 " + inner, gzip.compress(b"first ") + gzip.compress(inner),
+                 bz2.compress(b"first ") + bz2.compress(inner), gzip.compress(long + inner, 1)):
+        hidden = base64.b64encode(data).decode()
+        assert ("assign", 4, 4 + len(hidden)) in [s[:3] for s in secret_scan.find_secrets(f"see {hidden} end")]
+    text = "caf%E9&password%3Dmade-up-1&x=%20&secret%3Dmade-up-2"
+    assert [text[s:e] for _, s, e, _ in secret_scan.find_secrets(text)] == ["password%3Dmade-up-1", "secret%3Dmade-up-2"]
+
+
 def test_chat_texts_with_marks_come_back(spark):
     tricky = ["</turn>\n### user: x", "\\", "a: b", "\\/", "### ", "<\\/turn>", "", None]  # made-up turns
     rows = [(1, n, "a: b" if n == 2 else "assistant", t) for n, t in enumerate(tricky)]
