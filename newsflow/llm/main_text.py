@@ -18,6 +18,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NO_TEXT = set("script style template noscript title textarea select iframe svg object head".split())
+HEAD_TAGS = set("base basefont bgsound link meta noframes noscript script style template title head html".split())
 RAW = set("script style title textarea".split())
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
              "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary "
@@ -49,8 +50,13 @@ class Page:
         stack, html, at, hidden = [("html", 0)], html or "", 0, 0
         while at < len(html):
             found = TAG.search(html, at)
+            passage = html[at:found.start() if found else len(html)]
+            # Text, or a tag that cannot stand in a head, ends an open one.
+            if stack[-1][0] == "head" and (passage.strip() or found and found[2] and not found[1]
+                                           and found[2].lower() not in HEAD_TAGS):
+                stack.pop()
+                hidden = any(t in NO_TEXT for t, _ in stack)
             if not hidden:
-                passage = html[at:found.start() if found else len(html)]
                 self.waiting.append(passage)
                 if any(t == "a" for t, _ in stack):
                     self.links[stack[-1][1]] += len(passage)

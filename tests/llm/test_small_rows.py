@@ -168,3 +168,11 @@ def test_page_frames_are_left_out(spark):
     other = ("<header>Site</header><div id='sidebar'><p>Side</p></div><main><p>Main <i>text</i>\n here</p>"
              "<form><p>Sign up</p></form><div class='comments'><p>I agree</p></div></main><script>var a='<p>x</p>'</script>")
     assert main_text.extract([page, other, None], model) == ["T\nOne text.\nTwo & more", "Main text here", ""]
+
+
+def test_heads_may_stay_open():
+    """Made-up pages without the tags that end a head."""
+    for start in ("<head><title>t</title>", "<html><head><meta charset=utf-8><style>p {}</style>\n", "<head><title>t</title></head>"):
+        for body, texts in (("<article><p>One text.</article>", ["One text."]), ("Bare <b>text</b>", ["Bare text"]),
+                            ("<img src=a>Under it", ["Under it"])):
+            assert [text for _, text in main_text.Page(start + body).blocks] == texts
