@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import bpe, lines, main_text, mixing, quality, secret_scan, simhash, toxicity
+from newsflow.llm import (bpe, byte_merge, codebooks, fill_middle, lines, main_text, mixing, quality, secret_scan, simhash,
+                          toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +71,28 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
               for kind in secret_scan.KINDS]
     return plain.select("doc_id", *counts, F.sha2(_spans(F.col("plain")), 256).alias("base_sha256"),
                         _spans(F.col("found")).alias("spans"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, and the text read back from it: digests."""
+    made = _table(spark, folder, "documents").select(
+        "doc_id", fill_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, their errors by row and label, and a digest of the codebooks."""
+    coded, books = codebooks.compress_vectors(_table(spark, folder, "embeddings"))
+    entries = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    return codebooks.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def rank_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids in a rank file's vocabulary, and of the bytes they decode to."""
+    tokenizer = byte_merge.RankTokenizer(spark)
+    ids = _table(spark, folder, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("tokens"))
+    return ids.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                      F.sha2("tokens", 256).alias("ids_sha256"),
+                      F.sha2(tokenizer.decode(F.col("tokens")), 256).alias("decoded_sha256"))

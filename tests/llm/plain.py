@@ -1,6 +1,7 @@
 """Plain single-machine versions of the document operators, to compare results with."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -82,3 +83,43 @@ def secrets(text):
 
 def fold_spans(spans):
     return ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
+
+
+def middle(text, doc_id):
+    """Units, form, lengths of prefix and middle, and the output of a fill-in-the-middle text."""
+    text = text or ""
+    ends = [0] + [m.end() for m in re.finditer(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)]
+    n = len(ends) - 1
+    h = [int(sha(f"42:{doc_id}")[i:i + 8], 16) for i in (0, 8, 16, 24)]
+    if not text or any(m in text for m in ("<P>", "<S>", "<M>")) or h[2] % 100 >= 50:
+        return n, "plain", None, None, text
+    a, b = sorted(ends[x % (n + 1)] for x in h[:2])
+    if h[3] % 100 < 80:
+        return n, "spm", a, b - a, f"<S>{text[b:]}<P>{text[:a]}<M>{text[a:b]}"
+    return n, "psm", a, b - a, f"<P>{text[:a]}<S>{text[b:]}<M>{text[a:b]}"
+
+
+def codes(rows, n_parts=8, n_entries=16, rounds=6):
+    """(vec_id, vector, label) -> code and errors of each row in order, and all entries, with whole numbers only."""
+    good = [(i, [math.floor(4096 * x) for x in v], label) for i, v, label in rows
+            if v is not None and all(x is not None and math.isfinite(x) for x in v)]
+    width = len(good[0][1]) // n_parts
+    cut = lambda v: [tuple(v[p * width:(p + 1) * width]) for p in range(n_parts)]
+    far = lambda a, b: sum((x - y) ** 2 for x, y in zip(a, b, strict=True))
+    books = list(map(list, zip(*[cut(v) for _, v, _ in sorted(good, key=lambda r: r[0])[:n_entries]], strict=True)))
+    for turn in range(rounds + 1):
+        nearest = [[min((far(part, e), k) for k, e in enumerate(book)) for part, book in zip(cut(v), books, strict=True)]
+                   for _, v, _ in good]
+        if turn < rounds:
+            for p in range(n_parts):
+                for k in range(len(books[p])):
+                    own = [cut(v)[p] for (_, v, _), near in zip(good, nearest, strict=True) if near[p][1] == k]
+                    if own:
+                        books[p][k] = tuple(sum(x) // len(own) for x in zip(*own, strict=True))
+    errors = [sum(d for d, _ in near) for near in nearest]
+    by_label = Counter()
+    for (_, _, label), e in zip(good, errors, strict=True):
+        by_label[label] += e
+    found = {i: ("".join(f"{k:02x}" for _, k in near), e, by_label[label])
+             for (i, _, label), near, e in zip(good, nearest, errors, strict=True)}
+    return found, ",".join(str(x) for book in books for entry in book for x in entry)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 import plain
-from newsflow.llm import bpe, chat, components, lines, main_text, mixing, quality, secret_scan, simhash, spots, toxicity
+from newsflow.llm import (bpe, byte_merge, chat, codebooks, components, fill_middle, lines, main_text, mixing, quality,
+                          secret_scan, simhash, spots, toxicity)
 from newsflow.llm.boosting import fit_boosted_trees
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, first string, pos string, fp string, kept string"
@@ -40,11 +41,13 @@ def labels(spark):
 def test_every_operator_takes_odd_and_empty_tables(spark, odd_docs, labels):
     for docs, labelled in ((odd_docs, labels), (odd_docs, labels.limit(0)), (odd_docs.limit(0), labels)):
         n = docs.count()
-        tokenizer = bpe.Tokenizer(spark)
+        tokenizer, ranked = bpe.Tokenizer(spark), byte_merge.RankTokenizer(spark)
         for result in (
                 lines.dedupe_lines(docs), mixing.mix_sources(docs), quality.quality_rules(docs, labelled),
                 toxicity.toxicity(docs, labelled), simhash.near_duplicates(docs),
                 docs.select(tokenizer.decode(tokenizer.encode(F.col("text")))),
+                docs.select(ranked.decode(ranked.encode(F.col("text")))),
+                docs.select(fill_middle.fill_in_middle(F.col("text"), F.col("doc_id"))),
                 docs.select(secret_scan.secrets(F.col("text"))),
                 spots.compare_versions(docs.select("doc_id", "text", F.col("text").alias("edited"), F.lit(None).cast("string").alias("next_text"))),
                 main_text.extract_pages(docs.select(F.col("doc_id").alias("page_id"), F.col("source").alias("url"), F.col("text").alias("html")))):
@@ -176,3 +179,67 @@ def test_heads_may_stay_open():
         for body, texts in (("<article><p>One text.</article>", ["One text."]), ("Bare <b>text</b>", ["Bare text"]),
                             ("<img src=a>Under it", ["Under it"])):
             assert [text for _, text in main_text.Page(start + body).blocks] == texts
+
+
+def test_long_words_merge_like_short_ones():
+    """Words of every length up to some thousand bytes, merged by both forms of the tree."""
+    random.seed(5)
+    ranks = {bytes([b]): b for b in range(256)}
+    for _ in range(400):  # a made-up vocabulary over three letters, dense in ties
+        a, b = random.choices([t for t in ranks if set(t) <= set(b"abc")], k=2)
+        if len(a + b) < 12:
+            ranks.setdefault(a + b, len(ranks))
+    merger = byte_merge.RankMerger(ranks)
+    words = [bytes(random.choices(b"abc", k=n)) for n in [*range(1, 65), *range(1, 65)]]
+    assert merger.merge_all(words) == [merger.merge_long(w) for w in words]
+
+    def plain_merge(word):
+        parts = [word[i:i + 1] for i in range(len(word))]
+        while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in ranks]:
+            i = min(found)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return np.array([ranks[p] for p in parts], "<u4").tobytes()
+
+    words.append(bytes(random.choices(b"abc", k=1500)))
+    assert merger.merge_all(words) == list(map(plain_merge, words))
+
+
+def test_long_texts_are_encoded_in_parts(monkeypatch):
+    import base64
+
+    coder = byte_merge.RankCoder(b"\n".join(base64.b64encode(bytes([b])) + b" %d" % b for b in range(256)))
+    texts = ["a b  c\n d " * 30, None, "", "x" * 99, "é 日本 " * 20]
+    whole = list(coder.encode(texts))
+    monkeypatch.setattr(byte_merge, "CHARS_AT_ONCE", 7)
+    assert list(coder.encode(texts)) == whole
+    assert [coder.decode(t).decode() for t in whole] == [t or "" for t in texts]
+
+
+def test_cuts_between_characters_of_any_length(spark):
+    """Byte and code-point offsets of made-up texts, and middles found again by their lengths."""
+    text = "aé 日b😀😀 z é"
+    index, offsets = fill_middle.ByteIndex(np.frombuffer(text.encode(), np.uint8)), np.arange(len(text) + 1)
+    at = np.array([len(text[:i].encode()) for i in offsets])
+    assert index.to_bytes(offsets).tolist() == at.tolist() and index.to_chars(at).tolist() == offsets.tolist()
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([text * 3, "<M> é", None, "plain words only", " \n"] * 9)], "doc_id long, text string")
+    made = docs.select("text", fill_middle.fill_in_middle(F.col("text"), F.col("doc_id"), rate=100).alias("m")).select("text", "m.*")
+    spans = fill_middle.middle_bytes(F.col("text"), F.col("prefix_chars"), F.col("middle_chars")).alias("span")
+    for r in made.select("*", spans, fill_middle.restore(F.col("output"), F.col("form")).alias("restored")).collect():
+        assert r.restored == (r.text or "")
+        assert (r.form == "plain") == (not r.text or "<M>" in r.text) == (r.span.start is None)
+        if r.form != "plain":
+            assert r.output.endswith("<M>" + r.text.encode()[r.span.start:r.span.end].decode())
+
+
+def test_vector_codes_of_odd_rows(spark):
+    """Made-up vectors: nulls, values that are not finite, repeats, another length, few rows, none at all."""
+    nan, inf = float("nan"), float("inf")
+    rows = [(5, [0.5, -0.5, 0.25], 1), (5, [0.5, -0.5, 0.25], 1), (None, [9e30, 0.0, 0.0], None), (2, [0.0, 0.0, 0.1], None),
+            (1, None, 1), (1, [], 1), (1, [0.1, None, 0.2], 1), (1, [nan, 0.0, 0.0], 1), (1, [0.0, -inf, 0.0], 1), (7, [1.0], 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    coded, books = codebooks.compress_vectors(vectors.withColumn("code", F.lit("x")).withColumn("vector", F.lit("x")))
+    found = {tuple(r) for r in codebooks.with_label_errors(coded).collect()}
+    assert found == {(2, None, "000000" + "00" * 5, 0, 0), (5, 1, "010101" + "00" * 5, 0, 0), (None, None, "030003" + "00" * 5, 0, 0)}
+    assert coded.count() == 4 and len(books) == 8
+    empty, books = codebooks.compress_vectors(vectors.limit(0))
+    assert codebooks.with_label_errors(empty).collect() == [] == books

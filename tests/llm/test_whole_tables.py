@@ -71,3 +71,35 @@ def test_every_document_is_judged(spark, folder, texts):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
     right = [r.is_toxic == bool(labels[r.doc_id]) for r in toxic if labels.get(r.doc_id) is not None]
     assert sum(right) / len(right) > 0.95
+
+
+def test_rank_encoded_documents(spark, folder, texts):
+    import base64
+
+    import tiktoken
+
+    from newsflow.llm import byte_merge
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    library = tiktoken.Encoding("ranks", pat_str=byte_merge.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    wanted = {}
+    for i, t in texts.items():
+        ids = library.encode_ordinary(t or "")
+        wanted[i] = (len(ids), plain.sha(np.array(ids, "<u4").tobytes()), plain.sha(t or ""))
+    assert by_id(jobs.rank_encoded_documents(spark, folder)) == wanted
+
+
+def test_fill_in_middle_texts(spark, folder, texts):
+    wanted = {i: (*rest, plain.sha(output), plain.sha(texts[i] or ""))
+              for i in texts for *rest, output in [plain.middle(texts[i], i)]}
+    assert by_id(jobs.fill_in_middle_texts(spark, folder)) == wanted
+    assert {w[1] for w in wanted.values()} == {"plain", "psm", "spm"}
+
+
+def test_vector_codes(spark, folder):
+    rows = [tuple(r) for r in spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
+    wanted, entries = plain.codes(rows)
+    found = by_id(jobs.vector_codes(spark, folder))
+    assert {i: r[:3] for i, r in found.items()} == wanted
+    assert {r[3] for r in found.values()} == {plain.sha(entries)}
