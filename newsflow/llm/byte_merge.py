@@ -24,30 +24,31 @@ LONE_SPACE = r"(?<=\S) (?=\S)"  # the pattern always starts a new word here
 NONE = np.int64(1 << 62)
 WIDEST = 64  # bytes of the longest words that are merged many at a time
 CHARS_AT_ONCE = 1 << 20
-WORDS_KEPT = 500_000
+WORDS_KEPT = 250_000
 
 
-class RankMerger:
-    """Merges the bytes of words by ranks (token bytes to rank, which is also the token's id)."""
+class MergeForest:
+    """Merges the bytes of many words at a time, each word by its own tree."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self.size = max(ranks.values()) + 1
-        pairs = [(ranks[token[:i]] * self.size + ranks[token[i:]], rank) for token, rank in ranks.items()
-                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        self.pair_rank = dict(pairs)
+    def __init__(self, byte_ids: np.ndarray, merges: np.ndarray, made: np.ndarray):
+        """``merges`` has rows of two tokens and the rank of their merge; ``made`` is the token by rank."""
+        self.byte_ids, self.made, self.size = byte_ids, made, int(max(byte_ids.max(), made.max(initial=0))) + 1
         # The last entry is a pair that no two tokens make, so that every search ends inside the table.
-        table = np.array([*sorted(pairs), (NONE, NONE)], np.int64)
-        self.pairs, self.merged = table[:, 0].copy(), table[:, 1].copy()
+        keys, ranks = np.append(merges[:, 0] * self.size + merges[:, 1], NONE), np.append(merges[:, 2], NONE)
+        order = np.argsort(keys)
+        self.pairs, self.ranks = keys[order], ranks[order]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of tokens; ``NONE`` if they do not merge or one of them is missing (-1)."""
         key = left * self.size + right
         at = np.searchsorted(self.pairs, key)
-        return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.merged[at], NONE)
+        return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.ranks[at], NONE)
 
     def merge_all(self, words: list[bytes]) -> list[bytes]:
-        """Token ids of each word, packed as little-endian unsigned 32-bit integers."""
+        """Token ids of each word, packed as little-endian unsigned 32-bit integers.
+
+        Words of more than ``WIDEST`` bytes are left to ``merge_long``.
+        """
         found: list[bytes] = [b""] * len(words)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         width = 2
@@ -63,7 +64,7 @@ class RankMerger:
         return found
 
     def _merge_block(self, words: list[bytes], lengths: np.ndarray, width: int) -> list[bytes]:
-        """Merge words of up to ``width`` bytes together, each by its own tree, one merge a word and round.
+        """Merge words of up to ``width`` bytes together, one merge a word and round.
 
         All arrays are flat: word ``w`` has the positions ``w * width`` and on, of which the last
         one points to a spare cell behind all words when it has no neighbour.
@@ -89,7 +90,7 @@ class RankMerger:
             least = levels[shift][live]
             at = (live << shift) + (least & (width - 1))
             gone = after[at]
-            tokens[at], tokens[gone] = least >> shift, -1
+            tokens[at], tokens[gone] = self.made[least >> shift], -1
             after[at] = after[gone]
             before[after[at]] = at
             changed = np.concatenate([at, gone, before[at]])
@@ -105,37 +106,43 @@ class RankMerger:
 
     def merge_long(self, word: bytes) -> bytes:
         """The same merges for one word of any length."""
-        width = 1 << max(1, (len(word) - 1).bit_length())
-        none, size, rank_of = (1 << 62, 0), self.size, self.pair_rank
-        tokens = self.byte_ids[np.frombuffer(word, np.uint8)].tolist()
-        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+        width, none = 1 << max(1, (len(word) - 1).bit_length()), (int(NONE), 0)
+        ids = self.byte_ids[np.frombuffer(word, np.uint8)]
+        ranks = self._ranks(ids[:-1], ids[1:]).tolist()
+        tokens, after, before = ids.tolist(), list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         tree = [none] * (2 * width)  # node i has the children 2i and 2i + 1; leaves start at ``width``
 
-        def leaf(i: int) -> tuple[int, int]:
-            rank = rank_of.get(tokens[i] * size + tokens[after[i]]) if after[i] < len(word) else None
-            return none if rank is None else (rank, i)
+        def set_leaf(i: int) -> None:
+            key = tokens[i] * self.size + tokens[after[i]] if tokens[i] >= 0 and after[i] < len(word) else -1
+            at = self.pairs.searchsorted(key)
+            node = width + i
+            tree[node] = (int(self.ranks[at]), i) if self.pairs[at] == key else none
+            while node := node >> 1:
+                tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
-        tree[width:width + len(word)] = map(leaf, range(len(word)))
+        tree[width:width + len(ranks)] = [(r, i) if r < none[0] else none for i, r in enumerate(ranks)]
         for node in range(width - 1, 0, -1):
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
         while tree[1] != none:
             rank, i = tree[1]
             gone = after[i]
-            tokens[i], tokens[gone], after[i] = rank, -1, after[gone]
+            tokens[i], tokens[gone], after[i] = int(self.made[rank]), -1, after[gone]
             if after[i] < len(word):
                 before[after[i]] = i
-            tree[width + gone] = none
             for changed in (gone, i, before[i]):
-                if changed < 0:
-                    continue
-                node = width + changed
-                if changed != gone:
-                    tree[node] = leaf(changed)
-                while node := node >> 1:
-                    tree[node] = min(tree[2 * node], tree[2 * node + 1])
+                if changed >= 0:
+                    set_leaf(changed)
         return np.array([t for t in tokens if t >= 0], "<u4").tobytes()
 
 
+def rank_merges(ranks: dict[bytes, int]) -> MergeForest:
+    """Merges of a rank file: any two tokens whose bytes together are a token, which is named by its rank."""
+    merges = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
+              for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
+    return MergeForest(np.array([ranks[bytes([b])] for b in range(256)], np.int64),
+                       np.array(merges, np.int64).reshape(-1, 3), np.arange(max(ranks.values()) + 1))
+
+
 class RankCoder:
     """Encoder and decoder for a rank file: lines of a token in base64 and its rank."""
 
@@ -144,10 +151,10 @@ class RankCoder:
 
         lines = (line.split() for line in ranks.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.merger = RankMerger(self.ranks)
-        self.token_bytes = [b""] * self.merger.size
+        self.token_bytes = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.token_bytes[rank] = token
+        self.merges = rank_merges(self.ranks)
         self.pattern, self.lone_space = regex.compile(SPLIT), regex.compile(LONE_SPACE)
         self.known: dict[str, bytes] = {}
 
@@ -159,7 +166,7 @@ class RankCoder:
         new = list(new)
         raw = [w.encode() for w in new]
         whole = [self.ranks.get(w) for w in raw]
-        merged = iter(self.merger.merge_all([w for w, token in zip(raw, whole, strict=True) if token is None]))
+        merged = iter(self.merges.merge_all([w for w, token in zip(raw, whole, strict=True) if token is None]))
         for word, token in zip(new, whole, strict=True):
             self.known[word] = next(merged) if token is None else token.to_bytes(4, "little")
 
@@ -236,3 +243,16 @@ class RankTokenizer:
                 yield pd.Series([coder.decode(x) for x in ids], dtype=object)
 
         return decoded(tokens)
+
+    def round_trip(self, text: Column) -> Column:
+        """Struct of the ``tokens`` of a text and the bytes ``decoded`` from them, in one pass."""
+        ranks = self.ranks
+
+        @F.pandas_udf("tokens binary, decoded binary")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            coder = _coder(ranks.value)
+            for texts in batches:
+                tokens = list(coder.encode(texts))
+                yield pd.DataFrame({"tokens": tokens, "decoded": map(coder.decode, tokens)})
+
+        return both(text)

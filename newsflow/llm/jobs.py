@@ -91,8 +91,7 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids in a rank file's vocabulary, and of the bytes they decode to."""
-    tokenizer = byte_merge.RankTokenizer(spark)
-    ids = _table(spark, folder, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("tokens"))
-    return ids.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-                      F.sha2("tokens", 256).alias("ids_sha256"),
-                      F.sha2(tokenizer.decode(F.col("tokens")), 256).alias("decoded_sha256"))
+    both = byte_merge.RankTokenizer(spark).round_trip(F.col("text"))
+    return (_table(spark, folder, "documents").select("doc_id", both.alias("both")).select(
+        "doc_id", (F.octet_length("both.tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.tokens", 256).alias("ids_sha256"), F.sha2("both.decoded", 256).alias("decoded_sha256")))
