@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.llm.byte_merge import MergeForest
+
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CHUNKS_KEPT = 500_000
 CHUNKS_AT_ONCE = 200_000
@@ -50,20 +52,22 @@ class BytePairCoder:
             self.token_bytes[i] = token
         for token, i in self.special.items():
             self.token_bytes[i] = token.encode()
-        # rank: when a token is made; parts: the two tokens it is made of (a single byte: itself)
+        self.lengths = list(map(len, self.token_bytes))
+        # rank: when a token is made; left and right: the two tokens it is made of (a single byte: itself)
         self.rank = np.full(size, -1)
         self.left, self.right = np.arange(size), np.arange(size)
-        self.made: dict[tuple[int, int], int] = {}
-        for n, (a, b) in enumerate(merges):
-            whole = vocab[a + b]
-            self.rank[whole], self.left[whole], self.right[whole] = n, vocab[a], vocab[b]
-            self.made[vocab[a], vocab[b]] = whole
-        self.order = {pair: int(self.rank[t]) for pair, t in self.made.items()}
-        made = np.array([(a << 32 | b, self.rank[t]) for (a, b), t in self.made.items()], np.int64).reshape(-1, 2)
-        self.made_pair, self.made_rank = made[np.argsort(made[:, 0])].T
-        self.longest: dict[bytes, int] = {}  # longest token by its first three bytes
-        for token in self.token_id:
-            self.longest[token[:3]] = max(len(token), self.longest.get(token[:3], 0))
+        made = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in merges], np.int64).reshape(-1, 3)
+        self.rank[made[:, 2]], self.left[made[:, 2]], self.right[made[:, 2]] = np.arange(len(made)), made[:, 0], made[:, 1]
+        order = np.argsort(pairs := made[:, 0] << 32 | made[:, 1])
+        self.made_pair, self.made_rank = pairs[order], order
+        self.forest = MergeForest(np.array([self.token_id[bytes([b])] for b in range(256)], np.int64),
+                                  np.column_stack([made[:, :2], np.arange(len(made))]), made[:, 2])
+        # Each start of a token leads to the longest token that it begins with.
+        self.starts: dict[bytes, int] = {}
+        for token in sorted(self.token_id, key=len):
+            for i in range(1, len(token)):
+                self.starts.setdefault(token[:i], self.starts.get(token[:i - 1], -1))
+            self.starts[token] = self.token_id[token]
         self.pattern = regex.compile(SPLIT)
         self.loose_space = re.compile(r" (?:\s|\Z)")
         self.special_pattern = regex.compile("(" + "|".join(
@@ -75,13 +79,18 @@ class BytePairCoder:
 
     def greedy(self, word: bytes) -> list[int]:
         """Longest vocabulary entry at each position."""
-        found, at, ids, longest = [], 0, self.token_id, self.longest
-        while at < len(word):
-            end = at + longest.get(word[at:at + 3], 2)
-            while (token := ids.get(piece := word[at:end])) is None:
-                end -= 1
+        found, at, size, starts, lengths = [], 0, len(word), self.starts, self.lengths
+        while at < size:
+            end = at + 1
+            token = starts[word[at:end]]
+            while end < size:
+                end += 1
+                longer = starts.get(word[at:end])
+                if longer is None:
+                    break
+                token = longer
             found.append(token)
-            at += len(piece)
+            at += lengths[token]
         return found
 
     def compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -110,48 +119,6 @@ class BytePairCoder:
             active = active[go]
         return good
 
-    def merge(self, word: bytes) -> list[int]:
-        """Exact BPE: merge the leftmost pair of the earliest rank until none is left."""
-        parts = [self.token_id[word[i:i + 1]] for i in range(len(word))]
-        if len(parts) > 500:
-            return self._merge_long(parts)
-        order, made = self.order, self.made
-        ranks = [order.get(p, NO_LIMIT) for p in zip(parts, parts[1:], strict=False)]
-        while ranks and (lowest := min(ranks)) != NO_LIMIT:
-            i = ranks.index(lowest)
-            parts[i] = made[parts[i], parts.pop(i + 1)]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = order.get((parts[i - 1], parts[i]), NO_LIMIT)
-            if i < len(ranks):
-                ranks[i] = order.get((parts[i], parts[i + 1]), NO_LIMIT)
-        return parts
-
-    def _merge_long(self, parts: list[int]) -> list[int]:
-        """The same merges by a priority queue, for words of thousands of letters."""
-        import heapq
-
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        queue: list[tuple[int, int, int, int]] = []
-
-        def offer(i: int) -> None:
-            if i >= 0 and after[i] < len(parts) and (parts[i], parts[after[i]]) in self.made:
-                heapq.heappush(queue, (self.order[parts[i], parts[after[i]]], i, parts[i], parts[after[i]]))
-
-        for i in range(len(parts)):
-            offer(i)
-        while queue:
-            _, i, a, b = heapq.heappop(queue)
-            j = after[i]
-            if parts[i] != a or j >= len(parts) or parts[j] != b:
-                continue
-            parts[i], parts[j], after[i] = self.made[a, b], -1, after[j]
-            if after[j] < len(parts):
-                before[after[j]] = i
-            offer(i)
-            offer(before[i])
-        return [p for p in parts if p >= 0]
-
     def _words(self, chunk: str) -> list[str]:
         """Words of a chunk; a space and letters, the usual case, needs no pattern."""
         return [chunk] if chunk[1:].isalpha() and chunk[0] == " " else self.pattern.findall(chunk)
@@ -174,8 +141,8 @@ class BytePairCoder:
         pairs, which = np.unique(flat[inside] << 32 | flat[inside + 1], return_inverse=True)
         good = self.compatible(pairs >> 32, pairs & 0xFFFFFFFF)
         wrong = np.unique(owner[inside[~good[which]]]).tolist()
-        for i in wrong:
-            guesses[i] = self.merge(raw[i])
+        for i, merged in zip(wrong, self.forest.merge_all([raw[i] for i in wrong]), strict=True):
+            guesses[i] = np.frombuffer(merged, "<u4").tolist()
         packed = np.fromiter(itertools.chain.from_iterable(guesses), "<u4").tobytes()
         ends = (4 * np.cumsum(list(map(len, guesses)), dtype=np.int64)).tolist()
         tokens = {w: packed[start:end] for w, start, end in zip(words, [0, *ends], ends, strict=False)}
