@@ -34,20 +34,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample the documents so that sources, languages and topics get their target shares.
 
-    Small groups reach theirs by repeats: a column ``copies``, if there is one, gets the number of times
-    that each document stands in the mix. No row is repeated.
+    Small groups reach theirs by repeats: a document stands in the result as many times as in the mix.
     """
     mixed = mixing.mix_sources(docs).filter("mix.kept")
-    return mixed.select([F.col("mix.copies").alias(c) if c == "copies" else c for c in docs.columns])
+    times = F.sequence(F.lit(1).cast("long"), F.col("mix.copies").cast("long"))
+    return mixed.withColumn("mix", F.explode(times)).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, four little-endian bytes each, and its ``copies`` if there are any."""
+    """Token ids of every document, four little-endian bytes each. Null and empty texts have none."""
     tokens = bpe.Tokenizer(spark).encode(F.col("text"))
-    copies = [c for c in docs.columns if c == "copies"]
-    return (docs.select("doc_id", "source", "lang", tokens.alias("tokens"), *copies)
-            .select("doc_id", "source", "lang", "tokens", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-                    *copies))
+    return (docs.select("doc_id", "source", "lang", tokens.alias("tokens"))
+            .withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long")))
 
 
 STAGES = [
@@ -62,12 +60,10 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table of a folder.
 
-    ``copies`` tells how often a document stands in the mix; its tokens are given once.
-
     Results between stages are written to the session's checkpoint folder, so a lost executor never
     costs more than the stage it was working on.
     """
-    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("copies", F.lit(1).cast("long"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = stage(spark, docs, folder)
         if name != STAGES[-1][0]:

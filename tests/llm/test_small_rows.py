@@ -59,7 +59,24 @@ def test_pipeline_stages_keep_the_columns(spark, odd_docs, labels, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         for docs in (odd_docs, odd_docs.limit(0)):
             kept = stage(spark, docs, f"file://{tmp_path}")
-            assert kept.columns == docs.columns and kept.count() <= docs.count()
+            assert kept.columns == docs.columns
+            assert {r.doc_id for r in kept.collect()} <= {r.doc_id for r in docs.collect()}
+
+
+def test_pipeline_encodes_what_its_stages_keep(spark, odd_docs, labels, tmp_path):
+    """Made-up documents through all stages: the tokens of each row decode to a text that the stages left."""
+    words = [f"word{i}" for i in range(400)]
+    random.seed(8)
+    texts = [" ".join(random.choices(words, k=120)) for _ in range(40)]
+    rows = [(i, f"{t}\n{LINE}", "en", "big" if i > 4 else "rare", None) for i, t in enumerate([*texts, texts[7], "too short", None])]
+    folder = f"file://{tmp_path}"
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    decoded = bpe.Tokenizer(spark).decode(F.col("tokens")).alias("text")
+    found = [tuple(r) for r in corpus_pipeline.run(spark, folder).select("doc_id", "n_tokens", decoded).collect()]
+    assert {i for i, _, _ in found} <= set(range(40)) and len({i for i, _, _ in found}) > 25
+    assert all(n > 100 and text.removesuffix("\n" + LINE) == texts[i] for i, n, text in found)
+    assert sum(LINE in text for _, _, text in found) <= sum(i == 0 for i, _, _ in found)
 
 
 def test_repeated_lines_stay_in_the_first_document(spark, odd_docs):
@@ -151,8 +168,9 @@ def test_small_groups_reach_their_targets_by_repeats(spark):
     whole = sum(r.n_tokens for r in mixed)
     assert tokens == {s: pytest.approx(whole / 2, rel=0.05) for s in tokens}
     assert all(r.kept == (r.copies > 0) for r in mixed)
-    with_copies = corpus_pipeline.mix_sources(spark, docs.withColumn("copies", F.lit(1)), "")
-    assert with_copies.agg(F.max("copies")).first()[0] > 1
+    rows = corpus_pipeline.mix_sources(spark, docs, "").groupBy("doc_id").count()
+    wanted = mixing.mix_sources(docs).filter("mix.kept").select("doc_id", "mix.copies").collect()
+    assert dict(map(tuple, rows.collect())) == dict(map(tuple, wanted)) and max(r.copies for r in wanted) > 1
 
 
 def test_topics_and_words_of_a_mix(spark):
@@ -189,7 +207,7 @@ def test_long_words_merge_like_short_ones():
         a, b = random.choices([t for t in ranks if set(t) <= set(b"abc")], k=2)
         if len(a + b) < 12:
             ranks.setdefault(a + b, len(ranks))
-    merger = byte_merge.RankMerger(ranks)
+    merger = byte_merge.rank_merges(ranks)
     words = [bytes(random.choices(b"abc", k=n)) for n in [*range(1, 65), *range(1, 65)]]
     assert merger.merge_all(words) == [merger.merge_long(w) for w in words]
 
