@@ -25,7 +25,12 @@ from pyspark.sql import functions as F
 UNICODE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 # A character reference, other text up to the next one, or a lone ampersand.
-REFERENCE_OR_TEXT = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z][a-zA-Z0-9]*);|[^&]+|&"
+REFERENCE_OR_TEXT = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);?|[^&]+|&"
+FREQUENT = ("nbsp", "quot", "laquo", "raquo", "mdash", "ndash", "lt", "gt")
+# Names that count without a semicolon too, even with letters after them; longest first.
+OPEN_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
+# What the codes 128 to 159 mean on pages: letters of the Windows code page.
+WINDOWS_LETTERS = bytes(range(128, 160)).decode("cp1252", errors="replace")
 
 
 def up_to(*ends: str) -> str:
@@ -52,21 +57,40 @@ def without_scripts(html: Column) -> Column:
         html, rf"(?i)<(?:(script|style)\b{up_to(r'/\1\s*>')}</\1\s*>|!--(?s:.*?)-->)", "")
 
 
+def _numbered_letter(piece: Column) -> Column:
+    """Letter of a reference like ``&#8212;`` or ``&#x2014``; U+FFFD for codes that are no letter."""
+    digits = F.regexp_extract(piece, "^&#[xX]?0*([0-9a-fA-F]*)", 1)
+    base_ten = ~piece.rlike("^&#[xX]")
+    short = F.when(F.char_length(digits) <= 7, digits).otherwise("0")
+    code = F.when(base_ten, short.try_cast("int")).otherwise(F.conv(short, 16, 10).try_cast("int"))
+    valid = F.when((code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF), code).otherwise(0xFFFD)
+    return (F.when(code.between(128, 159), F.substr(F.lit(WINDOWS_LETTERS), code - 127, F.lit(1)))
+            .otherwise(F.decode(F.unhex(F.lpad(F.hex(valid), 8, "0")), "UTF-32")))
+
+
 def decode_entities(col: Column) -> Column:
-    """Decode named, decimal and hexadecimal character references once, from left to right."""
-    known = F.from_json(F.lit(json.dumps({f"&{k}": v for k, v in html5.items() if k.endswith(";")})),
-                        "map<string,string>")
+    """Decode character references once, from left to right, as browsers do.
+
+    References may lack their semicolon, where HTML knows the name without it. Codes that are no
+    letter become U+FFFD and unknown names stay. Most texts hold only a few frequent names, which
+    plain replacement decodes; the others are taken apart.
+    """
+    simple = col
+    for name in FREQUENT:
+        simple = F.replace(simple, F.lit(f"&{name};"), F.lit(html5[f"{name};"]))
+    known = F.from_json(F.lit(json.dumps({f"&{k}": v for k, v in html5.items()})), "map<string,string>")
 
     def decoded(piece: Column) -> Column:
-        hexadecimal = piece.rlike("^&#[xX]")
-        digits = F.regexp_extract(piece, "^&#[xX]?([0-9a-fA-F]+);$", 1)
-        code = F.when(hexadecimal, digits).otherwise(F.conv(digits, 10, 16))
-        letter = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
-        return (F.when(~piece.startswith("&") | (piece == "&"), piece).when(piece.startswith("&#"), letter)
-                .otherwise(F.coalesce(F.try_element_at(known, piece), piece)))
+        opening = F.regexp_extract(piece, f"^&(?:{OPEN_NAMES})", 0)
+        named = F.coalesce(F.try_element_at(known, piece),
+                           F.concat(F.try_element_at(known, opening), F.substr(piece, F.char_length(opening) + 1)), piece)
+        return (F.when(~piece.startswith("&") | (piece == "&"), piece)
+                .when(piece.startswith("&#"), _numbered_letter(piece)).otherwise(named))
 
     pieces = F.regexp_extract_all(col, F.lit(REFERENCE_OR_TEXT), 0)
-    return F.array_join(F.transform(pieces, decoded), "")
+    return (F.when(~F.contains(col, F.lit("&")), col)
+            .when(~simple.rlike("&(?!amp;)"), F.replace(simple, F.lit("&amp;"), F.lit("&")))
+            .otherwise(F.array_join(F.transform(pieces, decoded), "")))
 
 
 def element_text(inner: Column) -> Column:

@@ -1,5 +1,9 @@
 """Hand-written markup and text for the column functions that read pages and tokens."""
 
+import html
+
+import pytest
+
 from newsflow.functions import html as H
 from newsflow.functions.text import ml_tokens
 from pyspark.sql import functions as F
@@ -19,9 +23,13 @@ def test_class_is_exact_in_either_quotes(spark):
     assert one(spark, '<h1 class="hdr-Title q7Lm big">no</h1>', title) is None
 
 
-def test_references_are_decoded_once(spark):
-    text = "&laquo;a&raquo; &mdash; &#1078;&#x416;&#x1F600; &amp;quot; &nosuch; & b &amp"
-    assert one(spark, text, H.decode_entities) == "«a» — жЖ😀 &quot; &nosuch; & b &amp"
+@pytest.mark.parametrize("text", [
+    "&laquo;a&raquo; &mdash; &amp;quot; &amp; b &nbsp;&lt;&gt;", "no references", "", "&", "&&amp;&;", "&#; &#x; &#xg",
+    "&laquo;a&raquo; &#1078;&#x416;&#x1F600; &amp;quot; &nosuch; & b &amp", "&copy 1 &copyright; &notit; &notin; &AMP &ampx",
+    "&#9999999; &#x110000; &#xD800; &#xDFFF &#0; &#99999999999999999999;", "&#0000065; &#X41 &#65x &#128; &#x99;"])
+def test_references_are_decoded_once(spark, text):
+    """Against the standard library's reading of the HTML rules."""
+    assert one(spark, text, H.decode_entities) == html.unescape(text)
 
 
 def test_items_end_at_their_own_tag(spark):
