@@ -372,7 +372,7 @@ def top_terms_per_article(spark, root):
 
 
 def corpus_line_tfidf(spark, root):
-    return T.corpus_line_tfidf(SRC.scan_text_lines(_t(spark, root, "news")),
+    return T.corpus_line_tfidf(SRC.line_pieces(_t(spark, root, "news")),
                                _t(spark, root, "stop_words"))
 
 

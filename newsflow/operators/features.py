@@ -2,7 +2,7 @@
 
 Long-form tables ``(news_id, term, ...)`` replace the sparse vectors of Spark ML so that every
 step is a plain aggregate or join: term counts are a ``groupBy`` with map-side combining, the
-vocabulary is a top-N (Spark's ``TakeOrderedAndProject``, never a global sort of all terms),
+vocabulary is a top-N of the terms frequent enough for it, never a global sort of all terms,
 and IDF, being bounded by the vocabulary size, is broadcast back to the term counts.
 
 Semantics follow Spark ML: ``Tokenizer`` splits on each single white-space character (see
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.html import ustrip
 from newsflow.functions.sizing import broadcast_if_small, lookup_values
-from newsflow.functions.text import ml_tokens
+from newsflow.functions.text import ML_SPACE, ml_tokens
 
 VOCAB_SIZE = 1 << 18  # 262,144 terms, CountVectorizer's default
 
@@ -56,11 +56,15 @@ def term_frequencies(filtered: DataFrame) -> DataFrame:
 def vocabulary(tf: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
     """Terms ranked by corpus count, ties by term; at most ``size`` rows.
 
-    The top-N runs as a per-partition top-N plus a merge, so only ``size`` rows per task
-    travel; ranks are then numbered on those bounded rows.
+    How many terms have each count tells the lowest count that can still be in the list. Only terms
+    with at least that count are sorted, so what is merged is the list and its ties, not a list of
+    each task.
     """
     totals = tf.groupBy("term").agg(F.sum("tf").alias("count"), F.count("*").alias("docs"))
-    top = totals.orderBy(F.desc("count"), F.asc("term")).limit(size)
+    ahead = F.sum("terms").over(Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1))
+    lowest = (totals.groupBy("count").agg(F.count("*").alias("terms")).withColumn("ahead", F.coalesce(ahead, F.lit(0)))
+              .filter(F.col("ahead") < size).agg(F.min("count")))
+    top = totals.filter(F.col("count") >= lowest.scalar()).orderBy(F.desc("count"), F.asc("term")).limit(size)
     return top.select("term", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("term")))
                       .cast("int").alias("rank"), "count", "docs")
 
@@ -100,16 +104,38 @@ def top_terms_per_article(weights: DataFrame, k: int = 5) -> DataFrame:
             .select("news_id", "rank", "term", "tf_idf"))
 
 
-def corpus_line_tfidf(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
+def line_term_frequencies(pieces: DataFrame, stops: list[str]) -> DataFrame:
+    """``(line_no, term, tf)`` for lines given in pieces (see ``newsflow.sources.tables.line_pieces``).
+
+    Only tokens at the borders of pieces are put together; no line is. Empty tokens are counted, not
+    listed: a line has one for each place up to its last word that no word stands at.
+    """
+    words = F.split("text", ML_SPACE)
+    tokens = pieces.select("line_no", "news_id", "at", F.size(words).alias("n"), F.posexplode(words).alias("pos", "token"))
+    border = (F.col("pos") == 0) | (F.col("pos") + 1 == F.col("n"))
+    place = (F.col("at") + F.col("pos")).alias("place")
+    joined = (tokens.filter(border).groupBy("line_no", place).agg(F.sort_array(F.collect_list(F.struct("news_id", "pos", "token"))).alias("parts"))
+              .select("line_no", "place", F.array_join(F.col("parts.token"), "").alias("token")))
+    whole = tokens.filter(~border).select("line_no", place, "token").union(joined)
+    terms = (whole.groupBy("line_no", F.lower("token").alias("term"))
+             .agg(F.count("*").alias("tf"), F.min("place").alias("first"), F.max("place").alias("last")))
+    is_word = F.col("term") != ""
+    lines = terms.groupBy("line_no").agg(
+        F.min("first").alias("first"), F.max("last").alias("end"), F.max(F.when(is_word, F.col("last"))).alias("last"),
+        F.sum(F.when(is_word, F.col("tf")).otherwise(0)).alias("words"))
+    empty = F.when(F.col("last").isNotNull(), F.col("last") - F.col("first") + 1 - F.col("words")).when(F.col("end") == F.col("first"), 1)
+    counted = terms.filter(is_word).select("line_no", "term", "tf").union(
+        lines.select("line_no", F.lit("").alias("term"), empty.alias("tf")).filter("tf > 0"))
+    return counted.filter(~F.col("term").isin(stops)) if stops else counted
+
+
+def corpus_line_tfidf(pieces: DataFrame, stop_words: DataFrame) -> DataFrame:
     """TF-IDF where each line of the glued corpus is a document (no vocabulary cap)."""
-    docs = lines.select(F.col("line_no").alias("news_id"), "text")
-    tf = term_frequencies(remove_stop_words(tokenize(docs), stop_list(stop_words)))
-    dfs = tf.groupBy("term").agg(F.count("*").alias("df"))
-    n = corpus_size(docs)
-    idf = dfs.select("term", F.log((F.lit(n) + 1) / (F.col("df") + 1)).alias("idf"))
-    return (tf.join(idf, "term")
-            .select(F.col("news_id").alias("line_no"), "term", "tf", "idf",
-                    (F.col("tf") * F.col("idf")).alias("tf_idf")))
+    tf = line_term_frequencies(pieces, stop_list(stop_words))
+    n = pieces.agg(F.max("line_no")).first()[0] or 0  # lines are numbered without gaps
+    idf = tf.groupBy("term").agg(F.count("*").alias("df")).select("term", F.log((F.lit(n) + 1) / (F.col("df") + 1)).alias("idf"))
+    return (tf.join(broadcast_if_small(idf, VOCAB_SIZE), "term")
+            .select("line_no", "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tf_idf")))
 
 
 def approx_distinct_terms(news: DataFrame, stop_words: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -250,10 +276,10 @@ REMOVE_STOP_WORDS_SQL = "WITH " + _FILTERED_CTE + "SELECT news_id, filtered FROM
 
 
 def _line_tfidf_sql() -> str:
-    from newsflow.sources.tables import SCAN_TEXT_LINES_SQL
+    from newsflow.sources.tables import WHOLE_LINES_SQL
     cte = _FILTERED_CTE.replace("low AS (SELECT news_id, lower(coalesce(text, '')) AS t FROM news)",
                                 "low AS (SELECT line_no AS news_id, lower(coalesce(text, '')) AS t FROM lines)")
-    return ("WITH lines AS (" + SCAN_TEXT_LINES_SQL + "),\n" + cte.split("totals AS")[0].rstrip().rstrip(",")
+    return ("WITH lines AS (" + WHOLE_LINES_SQL + "),\n" + cte.split("totals AS")[0].rstrip().rstrip(",")
             + """,
 dfs AS (SELECT term, count(*) AS df FROM tf GROUP BY 1),
 n AS (SELECT count(*) AS n FROM lines)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from newsflow import schemas
 from newsflow.functions.ordered import exclusive_running_total, previous_value
+from newsflow.functions.text import ML_SPACE
 from newsflow.functions.sizing import MAX_BROADCAST_IDS, broadcast_if_small
 from newsflow.sites import DEFAULT_PROFILE, SiteProfile
 
@@ -52,35 +53,46 @@ def scan_persons(persons: DataFrame) -> DataFrame:
 
 
 def line_pieces(news: DataFrame, ranges: int | None = None) -> DataFrame:
-    """The corpus glued in ``news_id`` order with no separator, cut into lines: ``line_no, news_id, piece``.
+    """The corpus glued in ``news_id`` order with no separator, cut into lines: ``line_no, news_id, text, at``.
 
-    The glued string is never built. Each article is cut into pieces that end at a line break
-    (``\n``, ``\r\n`` or ``\r``) or at the article's end; piece k of an article belongs to line
-    1 + (breaks in all earlier articles) + k. A line feed that follows an earlier article's final
-    ``\r`` belongs to that break. Pieces keep their break; empty articles have none.
+    The glued string is never built, nor is any line: a line that spans several articles has a row for
+    each. An article is cut into pieces that end at a line break (``\n``, ``\r\n`` or ``\r``) or at its
+    end, and piece k belongs to line 1 + (breaks in all earlier articles) + k. A line feed that follows
+    an earlier article's final ``\r`` belongs to that break. ``text`` is the piece without its break. Pieces
+    without text stand for empty lines; those that only close an earlier article's line are left out.
+
+    ``at`` numbers the places between tokens: it grows with each separator from the line's first piece
+    to its last, so the last token of a piece and the first one of the next have the same number.
     """
     texts = news.select("news_id", "text").filter("text <> ''")
-    breaks = F.size(F.regexp_extract_all("text", F.lit(r"\r\n|\r|\n"), 0))
-    edges = previous_value(texts.select("news_id", breaks.alias("breaks"), F.col("text").startswith("\n").alias("lf"),
-                                        F.col("text").endswith("\r").alias("cr")), "news_id", "cr", "after_cr", ranges)
-    split_break = F.col("lf") & F.coalesce("after_cr", F.lit(False))
-    counted = edges.select("news_id", split_break.alias("skip"), (F.col("breaks") - split_break.cast("int")).alias("breaks"))
-    offsets = exclusive_running_total(counted, "news_id", "breaks", "before", ranges).drop("breaks")
-    own = F.when(F.col("skip"), F.substr("text", F.lit(2))).otherwise(F.col("text"))
-    return (texts.join(offsets, "news_id")
-            .select("news_id", "before", F.posexplode(F.regexp_extract_all(
-                own, F.lit(r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+\z"), 0)).alias("pos", "piece"))
-            .select((F.col("before") + F.col("pos") + 1).cast("long").alias("line_no"), "news_id", "piece"))
+    edges = previous_value(texts.select("news_id", F.regexp_count("text", F.lit(r"\r\n|\r|\n")).alias("breaks"),
+                                        F.regexp_count("text", F.lit(ML_SPACE)).alias("spaces"),
+                                        F.col("text").startswith("\n").alias("lf"),
+                                        F.regexp_extract("text", r"[\r\n]?\z", 0).alias("end")), "news_id", "end", "before", ranges)
+    shared = (F.col("lf") & F.coalesce(F.col("before") == "\r", F.lit(False))).cast("int")
+    counts = edges.select("news_id", shared.alias("skip"), (F.coalesce("before", F.lit("\n")) != "").alias("fresh"),
+                          F.struct((F.col("breaks") - shared).alias("breaks"), "spaces").alias("n"))
+    for name in ("breaks", "spaces"):
+        counts = exclusive_running_total(counts.withColumn("_n", F.col("n")[name]), "news_id", "_n", f"{name}_before", ranges)
+    pieces = F.regexp_extract_all(F.substr("text", F.col("skip") + 1), F.lit(r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+\z"), 0)
+    cut = (texts.join(counts.drop("_n"), "news_id").withColumn("pieces", pieces)
+           .select("*", F.size("pieces").alias("size"), F.posexplode("pieces").alias("pos", "piece")))
+    # Only the first and the last piece of an article can share their line with another article.
+    from_end = F.col("spaces_before") + F.col("n.spaces") - F.regexp_count("piece", F.lit(ML_SPACE))
+    return (cut.withColumn("line", F.regexp_replace("piece", r"[\r\n]+\z", ""))
+            .filter("line <> '' OR pos > 0 OR fresh")
+            .select((F.col("breaks_before") + F.col("pos") + 1).cast("long").alias("line_no"), "news_id",
+                    F.col("line").alias("text"),
+                    F.when(F.col("pos") + 1 == F.col("size"), from_end)
+                    .otherwise(F.col("spaces_before") + F.col("skip")).cast("long").alias("at")))
 
 
 def scan_text_lines(news: DataFrame, ranges: int | None = None) -> DataFrame:
-    """Lines of the glued corpus (see ``line_pieces``), numbered from 1, without their breaks.
+    """Lines of the glued corpus in pieces, one for each article that has a part of the line.
 
-    A trailing break gives no empty last line. A line is one value, so it must fit into one task.
+    A trailing break gives no empty last line. See ``line_pieces``.
     """
-    pieces = F.sort_array(F.collect_list(F.struct("news_id", "piece"))).getField("piece")
-    return (line_pieces(news, ranges).groupBy("line_no").agg(F.array_join(pieces, "").alias("text"))
-            .select("line_no", F.regexp_replace("text", r"(?:\r\n|\r|\n)\z", "").alias("text")))
+    return line_pieces(news, ranges).select("line_no", "news_id", "text")
 
 
 # Result SQL (DuckDB dialect) for the scans above.
@@ -93,12 +105,22 @@ SELECT DISTINCT fetch_id, url, fetched_at, status, html,
 FROM crawl_pages
 """
 
-SCAN_TEXT_LINES_SQL = r"""
-WITH glued AS (SELECT string_agg(coalesce(text, ''), '' ORDER BY news_id) AS t FROM news),
-body AS (SELECT regexp_replace(coalesce(t, ''), '(\r\n|\r|\n)$', '') AS t,
-                coalesce(t, '') AS raw FROM glued),
-parts AS (SELECT CASE WHEN raw = '' THEN []::VARCHAR[] ELSE string_split_regex(t, '\r\n|\r|\n') END AS ls
-          FROM body)
-SELECT CAST(i AS BIGINT) AS line_no, ls[i] AS text
-FROM (SELECT ls, unnest(range(1, len(ls) + 1)) AS i FROM parts)
+# Whole lines, for small tables.
+WHOLE_LINES_SQL = r"""
+SELECT row_number() OVER (ORDER BY i) AS line_no, piece, regexp_replace(piece, '(\r\n|\r|\n)$', '') AS text,
+       coalesce(sum(length(piece)) OVER (ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+FROM (SELECT unnest(ps) AS piece, generate_subscripts(ps, 1) AS i FROM (
+  SELECT regexp_extract_all(string_agg(text, '' ORDER BY news_id), '[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+') AS ps FROM news))
+"""
+
+SCAN_TEXT_LINES_SQL = "WITH lines AS (" + WHOLE_LINES_SQL + r"""),
+articles AS (
+  SELECT news_id, length(text) AS size,
+         coalesce(sum(length(text)) OVER (ORDER BY news_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+  FROM news WHERE text <> '')
+SELECT CAST(line_no AS BIGINT) AS line_no, news_id,
+       substr(text, CAST(greatest(a.start - l.start, 0) + 1 AS BIGINT),
+              CAST(least(a.start + size, l.start + length(text)) - greatest(a.start, l.start) AS BIGINT)) AS text
+FROM lines l JOIN articles a
+  ON a.start < l.start + greatest(length(text), 1) AND a.start + size > l.start
 """

@@ -1,14 +1,16 @@
 """Tokens, stop words, term counts, vocabulary, IDF and TF-IDF, with pyspark.ml parity."""
 
 import math
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
 
 from newsflow.operators import features as T
-from newsflow.sources.tables import read_table, scan_text_lines
+from newsflow.sources.tables import line_pieces, read_table, scan_text_lines
 
 # Made-up documents covering double spaces, punctuation, ё and an empty text.
 DOCS = [(1, "Кот  и Пёс, кот "), (2, "пёс и дом"), (3, "кот дом дом"), (4, "")]
@@ -53,20 +55,47 @@ def test_parity_with_spark_ml(spark, small):
         assert got[term] == pytest.approx(v, abs=1e-9)
 
 
-def test_text_lines(spark):
-    news = spark.createDataFrame([(3, "c\r\nd"), (1, "a\nb"), (2, "x\n\ny\n"), (4, "tail")],
-                                 "news_id long, text string")
-    got = [r.text for r in scan_text_lines(news, ranges=3).orderBy("line_no").collect()]
-    assert got == "a\nbx\n\ny\nc\r\ndtail".splitlines()
-
-
-@pytest.mark.parametrize("texts", [["a\r", "\nb"], ["a\r", "", None, "\n", "\n\nb\r"], ["\n", "\r", "\n\r\n", "x"], ["", None]])
-def test_line_breaks_across_articles(spark, texts):
-    news = spark.createDataFrame([(i * 7, t) for i, t in enumerate(texts)], "news_id long, text string")
-    glued = re.sub("\r\n?", "\n", "".join(t or "" for t in texts))
-    for ranges in (1, 4):
-        got = [(r.line_no, r.text) for r in scan_text_lines(news, ranges).orderBy("line_no").collect()]
-        assert got == list(enumerate(glued.removesuffix("\n").split("\n") if glued else [], 1))
+def plain_pieces(texts):
+    """Pieces of all lines, one character at a time: (line, article, text)."""
+    glued = [(c, i) for i, t in enumerate(texts) for c in t or ""]
+    found, line, start, at = {}, 1, True, 0
+    while at < len(glued):
+        c, i = glued[at]
+        if c in "\r\n":
+            if start:
+                found[line, i] = ""
+            at += c == "\r" and at + 1 < len(glued) and glued[at + 1][0] == "\n"
+            line, start = line + 1, True
+        else:
+            found[line, i] = found.get((line, i), "") + c
+            start = False
+        at += 1
+    return found
+
+
+def plain_tokens(line):
+    tokens = re.split(r"[ \t\n\r\f\v]", line.lower())
+    while tokens and not tokens[-1] and line:
+        tokens.pop()
+    return tokens
+
+
+@pytest.mark.parametrize("ranges", [1, 4])
+def test_lines_across_articles(spark, ranges):
+    """Made-up articles with breaks and words cut anywhere between them."""
+    random.seed(ranges)
+    corpora = [["a\r", "\nb"], ["a\r", "", None, "\n", "\n\nb\r"], ["\n", "\r", "\n\r\n", "x"], ["", None], ["c\r\nd", "a\n", " \n", "b "],
+               *[["".join(random.choices("aB  \r\n\t", k=random.randrange(7))) for _ in range(30)] for _ in range(2)]]
+    for texts in corpora:
+        news = spark.createDataFrame(list(enumerate(texts)), "news_id long, text string")
+        wanted = plain_pieces(texts)
+        assert {(r.line_no, r.news_id): r.text for r in scan_text_lines(news, ranges).collect()} == wanted
+        lines = {}
+        for (line, _), text in sorted(wanted.items()):
+            lines[line] = lines.get(line, "") + text
+        counts = {(line, t): n for line, text in lines.items() for t, n in Counter(plain_tokens(text)).items() if t != "b"}
+        tf = T.line_term_frequencies(line_pieces(news, ranges), ["b"])
+        assert {(r.line_no, r.term): r.tf for r in tf.collect()} == counts
 
 
 def test_approx_top_terms_within_bound(spark, small):
