@@ -445,6 +445,14 @@ def stream_ingest(spark, root):
     return SJ.stream_ingest(spark, root, "crawl_pages.parquet", store, ckpt)
 
 
+def stream_watchlist_alerts(spark, root):
+    """Sentences of newly stored articles that name a tracked surname, and how negative they are."""
+    from newsflow.streaming import watch
+    base, ckpt = _stream_dirs(spark, "stream-watchlist")
+    return watch.stream_watchlist_alerts(spark, root, "crawl_pages.parquet", _t(spark, root, "news"), _t(spark, root, "persons"),
+                                         _t(spark, root, "tone_weights"), os.path.join(base, "alerts"), ckpt)
+
+
 def stream_crawl_status(spark, root):
     from newsflow.streaming import jobs as SJ
     base, ckpt = _stream_dirs(spark, "stream-crawl-status")

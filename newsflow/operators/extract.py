@@ -109,12 +109,8 @@ def extract_articles(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
             .drop("fetched_at").dropDuplicates(["fetch_id"]))
 
 
-def listing_links(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Article link of every digest item of every listing fetch, in page order, repeats kept.
-
-    An item's link is its second ``<a>``; items with fewer links give no row but still count
-    in ``item_no``.
-    """
+def listed_urls(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Links of ``listing_links``, with those of repeated fetches repeated too; also works on streams."""
     items = H.listing_items(_page(crawl), profile.item_class)
     exploded = (listing_fetches(crawl, profile)
                 .select("fetch_id", "fetched_at", F.posexplode(items).alias("pos", "item")))
@@ -123,8 +119,16 @@ def listing_links(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
             .select("fetch_id", (F.col("pos") + 1).cast("int").alias("item_no"), "fetched_at",
                     F.concat(F.lit(profile.listing_url),
                              F.replace(href, F.lit(profile.href_strip), F.lit(""))).alias("url"))
-            .filter(F.col("url").isNotNull())
-            .dropDuplicates(["fetch_id", "item_no"]))
+            .filter(F.col("url").isNotNull()))
+
+
+def listing_links(crawl: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Article link of every digest item of every listing fetch, in page order, repeats kept.
+
+    An item's link is its second ``<a>``; items with fewer links give no row but still count
+    in ``item_no``.
+    """
+    return listed_urls(crawl, profile).dropDuplicates(["fetch_id", "item_no"])
 
 
 # Result SQL (DuckDB dialect, RE2 regular expressions) for the article extractors.

@@ -108,17 +108,19 @@ def line_term_frequencies(pieces: DataFrame, stops: list[str]) -> DataFrame:
     """``(line_no, term, tf)`` for lines given in pieces (see ``newsflow.sources.tables.line_pieces``).
 
     Only tokens at the borders of pieces are put together; no line is. Empty tokens are counted, not
-    listed: a line has one for each place up to its last word that no word stands at.
+    listed: a line has one for each place up to its last word that no word stands at. The counts are
+    checkpointed, because document frequencies and weights both read them.
     """
-    words = F.split("text", ML_SPACE)
-    tokens = pieces.select("line_no", "news_id", "at", F.size(words).alias("n"), F.posexplode(words).alias("pos", "token"))
+    # Sizes are a column before the explode, which would otherwise hand each token its whole piece.
+    split = pieces.select("line_no", "news_id", "at", F.split("text", ML_SPACE).alias("words")).withColumn("n", F.size("words"))
+    tokens = split.select("line_no", "news_id", "at", "n", F.posexplode("words").alias("pos", "token"))
     border = (F.col("pos") == 0) | (F.col("pos") + 1 == F.col("n"))
     place = (F.col("at") + F.col("pos")).alias("place")
     joined = (tokens.filter(border).groupBy("line_no", place).agg(F.sort_array(F.collect_list(F.struct("news_id", "pos", "token"))).alias("parts"))
               .select("line_no", "place", F.array_join(F.col("parts.token"), "").alias("token")))
     whole = tokens.filter(~border).select("line_no", place, "token").union(joined)
     terms = (whole.groupBy("line_no", F.lower("token").alias("term"))
-             .agg(F.count("*").alias("tf"), F.min("place").alias("first"), F.max("place").alias("last")))
+             .agg(F.count("*").alias("tf"), F.min("place").alias("first"), F.max("place").alias("last")).checkpoint())
     is_word = F.col("term") != ""
     lines = terms.groupBy("line_no").agg(
         F.min("first").alias("first"), F.max("last").alias("end"), F.max(F.when(is_word, F.col("last"))).alias("last"),

@@ -75,8 +75,8 @@ def line_pieces(news: DataFrame, ranges: int | None = None) -> DataFrame:
     for name in ("breaks", "spaces"):
         counts = exclusive_running_total(counts.withColumn("_n", F.col("n")[name]), "news_id", "_n", f"{name}_before", ranges)
     pieces = F.regexp_extract_all(F.substr("text", F.col("skip") + 1), F.lit(r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+\z"), 0)
-    cut = (texts.join(counts.drop("_n"), "news_id").withColumn("pieces", pieces)
-           .select("*", F.size("pieces").alias("size"), F.posexplode("pieces").alias("pos", "piece")))
+    cut = (texts.join(counts.drop("_n"), "news_id").withColumn("pieces", pieces).withColumn("size", F.size("pieces"))
+           .select(*[c for c in counts.columns if c != "_n"], "size", F.posexplode("pieces").alias("pos", "piece")))
     # Only the first and the last piece of an article can share their line with another article.
     from_end = F.col("spaces_before") + F.col("n.spaces") - F.regexp_count("piece", F.lit(ML_SPACE))
     return (cut.withColumn("line", F.regexp_replace("piece", r"[\r\n]+\z", ""))
