@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.operators import topics
+from newsflow.operators.similar import similar_articles
 from newsflow.operators import crawl as C
 from newsflow.operators import embeddings as E
 from newsflow.operators import extract as X
@@ -279,6 +281,11 @@ def person_place_pairs(spark, root):
     return R.person_place_pairs(names, places)
 
 
+def person_profiles(spark, root):
+    _, places, names = _mentions(spark, root, dedupe=True)
+    return R.person_profiles(names, places)
+
+
 def person_sentiment(spark, root):
     _, _, names = _mentions(spark, root, dedupe=True)
     return R.person_sentiment(names, _t(spark, root, "tone_weights"))
@@ -371,6 +378,16 @@ def top_terms_per_article(spark, root):
     return T.top_terms_per_article(tf_idf(spark, root))
 
 
+def article_topics(spark, root):
+    """Every article's topic, named by the topic's strongest terms."""
+    return topics.article_topics(_filtered(spark, root), tf_idf(spark, root))
+
+
+def similar_articles_tfidf(spark, root):
+    """The three most similar other articles of each article."""
+    return similar_articles(tf_idf(spark, root))
+
+
 def corpus_line_tfidf(spark, root):
     return T.corpus_line_tfidf(SRC.line_pieces(_t(spark, root, "news")),
                                _t(spark, root, "stop_words"))

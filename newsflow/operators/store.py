@@ -40,12 +40,12 @@ def pending_rows(news: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def analysis_backlog_age(news: DataFrame) -> DataFrame:
     """Pending articles per publication month, and how much older than the latest article the oldest is."""
-    latest = news.agg(F.max("published_at")).first()[0]
+    latest = news.agg(F.max("published_at")).scalar()
     return (pending_news(news).filter("published_at IS NOT NULL")
             .groupBy(F.date_format("published_at", "yyyy-MM").alias("month"))
             .agg(F.count("*").alias("pending"), F.min("published_at").alias("oldest_published_at"))
             .withColumn("oldest_age_minutes", F.timestamp_diff(
-                "MINUTE", F.col("oldest_published_at"), F.lit(latest).cast("timestamp_ntz")).cast("long")))
+                "MINUTE", F.col("oldest_published_at"), latest).cast("long")))
 
 
 def pending_news(news: DataFrame) -> DataFrame:
