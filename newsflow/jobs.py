@@ -22,6 +22,7 @@ from newsflow.operators import embeddings as E
 from newsflow.operators import extract as X
 from newsflow.operators import features as T
 from newsflow.operators import mentions as M
+from newsflow.operators import network as N
 from newsflow.operators import reports as R
 from newsflow.operators import sentiment as S
 from newsflow.operators import store as ST
@@ -262,6 +263,12 @@ def append_mentions(spark, root):
     return store.all_mention_rows()
 
 
+def repair_mentions(spark, root):
+    """Changes that one repair makes to the mention rows of analysed articles."""
+    from newsflow.plans.repair import repair_mentions as run
+    return run(_store(spark, root, "repair"), _t(spark, root, "place_phrases"))
+
+
 # Reports ---------------------------------------------------------------------------------------
 
 def place_mention_trend(spark, root):
@@ -286,6 +293,12 @@ def person_profiles(spark, root):
     return R.person_profiles(names, places)
 
 
+def key_people(spark, root):
+    """How central each person is among the people named in the same articles."""
+    _, _, names = _mentions(spark, root, dedupe=True)
+    return N.key_people(names)
+
+
 def person_sentiment(spark, root):
     _, _, names = _mentions(spark, root, dedupe=True)
     return R.person_sentiment(names, _t(spark, root, "tone_weights"))
@@ -331,6 +344,18 @@ def upsert_tonality(spark, root):
     return store.mentions()
 
 
+def rescore_mentions(spark, root):
+    """How many analysed mentions get another first label when all are scored anew."""
+    from newsflow.plans.tonality import rescore_mentions as run
+    return run(_t(spark, root, "mention_rows"), _t(spark, root, "tone_weights"), work_dir(spark, "rescored-mentions"))
+
+
+def learned_tonality(spark, root):
+    """Pending mentions scored by a model learnt from labelled sentences, and its scores on unseen ones."""
+    from newsflow.plans.tonality import learned_tonality as run
+    return run(_store(spark, root, "learned-tonality"), _t(spark, root, "tone_labels"), work_dir(spark, "tone-model"))
+
+
 def evaluate_tone_model(spark, root):
     return S.evaluate_tone_model(_t(spark, root, "tone_labels"), _t(spark, root, "tone_weights"))
 

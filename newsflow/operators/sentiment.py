@@ -124,6 +124,26 @@ def upsert_tonality(mentions: DataFrame, updates: DataFrame) -> DataFrame:
                     F.when(hit, F.col("_t")).otherwise(F.col("tonality")).alias("tonality")))
 
 
+def rescored(mentions: DataFrame, weights: DataFrame, k: int = 4) -> DataFrame:
+    """The mention collection with new scores for every analysed row; other rows are unchanged."""
+    analysed = mentions.filter("is_analyzed")
+    scored = (score_texts(analysed, "mention_id", ustrip(F.col("sentence")), weights)
+              .select("mention_id", top_k_struct(F.col("scores"), k).alias("_new")))
+    return (mentions.join(scored, "mention_id", "left").withColumn("tonality", F.coalesce("_new", "tonality"))
+            .select(*mentions.columns))
+
+
+def label_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Analysed mentions by kind, first label before and first label after, with their share of the old label."""
+    def first_label(name: str) -> Column:
+        return F.get("tonality", F.lit(0))["label"].alias(name)
+
+    moves = (before.filter("is_analyzed").select("mention_id", "kind", first_label("old_label"))
+             .join(after.filter("is_analyzed").select("mention_id", first_label("new_label")), "mention_id")
+             .groupBy("kind", "old_label", "new_label").agg(F.count("*").alias("mentions")))
+    return moves.withColumn("share", F.col("mentions") / F.sum("mentions").over(Window.partitionBy("kind", "old_label")))
+
+
 def predicted_label(scores: Column) -> Column:
     return top_k_struct(scores, 1)[0]["label"]
 
@@ -240,12 +260,12 @@ FROM per
 """
 
 
-def _pending_scores_sql() -> str:
+def _pending_scores_sql(flag: str = "false") -> str:
     cte = _SCORES_CTE.replace(
         "  FROM mention_rows),",
         "  FROM pending),").replace(
         "FROM mention_rows m CROSS JOIN labels l", "FROM pending m CROSS JOIN labels l")
-    return ("WITH pending AS (SELECT * FROM mention_rows WHERE is_analyzed = false),\n" + cte + """,
+    return (f"WITH pending AS (SELECT * FROM mention_rows WHERE is_analyzed = {flag}),\n" + cte + """,
 top4 AS (
   SELECT mention_id, list({'label': label, 'score': score} ORDER BY score DESC, label)[1:4] AS tonality
   FROM scores GROUP BY mention_id)
@@ -260,3 +280,9 @@ SELECT m.mention_id, m.news_id, m.kind, m.sentence,
        CASE WHEN t.mention_id IS NOT NULL THEN t.tonality ELSE m.tonality END AS tonality
 FROM mention_rows m LEFT JOIN top4 t USING (mention_id)
 """)
+
+RESCORE_MENTIONS_SQL = _pending_scores_sql("true") + """
+SELECT kind, m.tonality[1].label AS old_label, t.tonality[1].label AS new_label, count(*) AS mentions,
+       count(*) / sum(count(*)) OVER (PARTITION BY kind, m.tonality[1].label) AS share
+FROM mention_rows m JOIN top4 t USING (mention_id) GROUP BY 1, 2, 3
+"""

@@ -4,7 +4,8 @@ Parquet has no in-place update, so every write is an append and the current stat
 
 * ``news``      = base news ∪ ``news_added``, with ``news_flags`` (news_id, is_analyzed) applied;
 * ``mentions``  = base mention rows ∪ ``mentions_added`` (partitioned by kind), with
-  ``tonality_updates`` (mention_id, tonality, is_analyzed) applied;
+  ``tonality_updates`` (mention_id, tonality, is_analyzed) applied and without the repeats
+  listed in ``mention_drops``;
 * ``rejects``   = ``ingest_rejects`` (url, fetch_id, reason).
 
 Appends are keyed: a row whose key is already present is not written again, so a job that
@@ -30,6 +31,7 @@ FLAGS = T.StructType([T.StructField("news_id", T.LongType()),
 TONALITY_UPDATES = T.StructType([T.StructField("mention_id", T.LongType()),
                                  T.StructField("tonality", schemas.TONALITY),
                                  T.StructField("is_analyzed", T.BooleanType())])
+DROPS = T.StructType([schemas.MENTION_ROWS[c] for c in ("mention_id", "news_id", "kind", "sentence")])
 REJECTS = T.StructType([T.StructField("url", T.StringType()),
                         T.StructField("fetch_id", T.LongType()),
                         T.StructField("reason", T.StringType())])
@@ -140,9 +142,19 @@ class ArticleStore:
         return read_or_empty(self.spark, self.path("mentions_added"), schemas.MENTION_ROWS) \
             .select(*MENTION_COLUMNS)
 
-    def all_mention_rows(self) -> DataFrame:
+    def written_mention_rows(self) -> DataFrame:
+        """Every mention row ever written, dropped ones included."""
         return self.base_mentions.select(*MENTION_COLUMNS).unionByName(self.mentions_added())
 
+    def all_mention_rows(self) -> DataFrame:
+        rows = self.written_mention_rows()
+        if not path_exists(self.spark, self.path("mention_drops")):
+            return rows
+        return rows.join(self.mention_drops().select("mention_id"), "mention_id", "left_anti").select(*MENTION_COLUMNS)
+
+    def mention_drops(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path("mention_drops"), DROPS)
+
     def tonality_updates(self) -> DataFrame:
         return read_or_empty(self.spark, self.path("tonality_updates"), TONALITY_UPDATES)
 
@@ -184,7 +196,11 @@ class ArticleStore:
         existing = self.all_mention_rows().select(
             "news_id", "kind", ustrip(F.col("sentence")).alias("sentence"))
         return keyed_append(rows.select(*MENTION_COLUMNS), self.path("mentions_added"), key, existing,
-                            partition_by=["kind"], prepare=free_ids(self.all_mention_rows(), "mention_id", key))
+                            partition_by=["kind"], prepare=free_ids(self.written_mention_rows(), "mention_id", key))
+
+    def drop_mentions(self, rows: DataFrame) -> DataFrame:
+        """Leave the given mention rows out of the collection from now on."""
+        return keyed_append(rows.select(*DROPS.names), self.path("mention_drops"), ["mention_id"], self.mention_drops())
 
     def write_tonality(self, updates: DataFrame) -> DataFrame:
         return keyed_append(updates.select("mention_id", "tonality", "is_analyzed"),
