@@ -30,6 +30,21 @@ FRAME_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcr
                   "pagination popup promo promoted related respond share sharing sidebar signup social sponsor "
                   "sponsored subscribe toolbar widget".split())
 CONTENT_WORDS = set("article body content entry main post story text".split())
+# First words of names that describe what an element has or is about, not what it is.
+DESCRIBING = set("category format has is no status tag topic type with without".split())
+
+BY_TAG, BY_NAME = 0, 1  # columns of the features that count framing tags and names around an element
+
+
+def names_frame(name: set[str], first: str) -> bool:
+    """Whether a name, given as its lower-case words and the first of them, is that of a framing element.
+
+    The header of an entry or a story is part of it.
+    """
+    marks = name & FRAME_WORDS
+    return bool(marks) and first not in DESCRIBING and not (marks == {"header"} and name & CONTENT_WORDS)
+
+
 # An opening tag of the first kind ends an open element of the second, up to the third.
 ENDS = {**dict.fromkeys(BLOCKS - {"html", "body"}, ({"p"}, BLOCKS - {"p"})), "li": ({"li", "p"}, {"ul", "ol", "menu"}),
         "dt": ({"dt", "dd", "p"}, {"dl"}), "dd": ({"dt", "dd", "p"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
@@ -39,12 +54,13 @@ ENDS = {**dict.fromkeys(BLOCKS - {"html", "body"}, ({"p"}, BLOCKS - {"p"})), "li
 class Page:
     """Block elements of a page in order (parents first) and its blocks of text.
 
-    ``parent``, ``tag`` and ``names`` (words of class, id and role) are by element; ``blocks`` has the
-    element and the text of each block. Inline elements belong to the block around them.
+    ``parent``, ``tag``, ``names`` (words of class, id and role) and ``frames`` (how many of these names
+    mark a frame) are by element; ``blocks`` has the element and the text of each block. Inline
+    elements belong to the block around them.
     """
 
     def __init__(self, html: str | None):
-        self.parent, self.tag, self.names, self.links = [-1], ["html"], [set()], [0]
+        self.parent, self.tag, self.names, self.frames, self.links = [-1], ["html"], [set()], [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self.waiting: list[str] = []
         stack, html, at, hidden = [("html", 0)], html or "", 0, 0
@@ -97,8 +113,10 @@ class Page:
                 if tag in BLOCKS and tag not in ("html", "body"):
                     self.parent.append(node)
                     self.tag.append(tag)
-                    self.names.append({p.lower() for m in NAMES.finditer(found[3])
-                                       for p in PARTS.findall(m[1] or m[2] or m[3] or "")})
+                    given = [[p.lower() for p in PARTS.findall(name)] for m in NAMES.finditer(found[3])
+                             for name in (m[1] or m[2] or m[3] or "").split()]
+                    self.names.append({p for words in given for p in words})
+                    self.frames.append(sum(names_frame(set(words), words[0]) for words in given if words))
                     self.links.append(0)
                     node = len(self.tag) - 1
                 stack.append((tag, node))
@@ -111,24 +129,60 @@ class Page:
         if text:
             self.blocks.append((node, text))
 
+    def _inside(self, own: np.ndarray) -> np.ndarray:
+        """Sums over each element's subtree."""
+        total = own.astype(float)
+        for i in range(len(total) - 1, 0, -1):
+            total[self.parent[i]] += total[i]
+        return total
+
+    def article(self) -> int:
+        """The element marked as the page's article, or 0.
+
+        It is the longest ``article`` or ``main`` whose own name marks no frame, or one inside that has at
+        least half of its text: not a card among related links, and not a comment.
+        """
+        own = np.zeros(len(self.tag))
+        for node, text in self.blocks:
+            own[node] += len(text)
+        chars, size, best = self._inside(own), self._inside(np.ones(len(own))), 0
+        for i in range(1, len(self.tag)):
+            if self.tag[i] in ("article", "main") and not self.frames[i] and chars[i]:
+                within = best and i < best + size[best]
+                if not best or chars[i] > chars[best] or within and 2 * chars[i] >= chars[best]:
+                    best = i
+        return best
+
+    def _around(self, node: int) -> np.ndarray:
+        """Marks an element and all that hold it."""
+        found = np.zeros(len(self.tag), bool)
+        while node > 0:
+            found[node] = True
+            node = self.parent[node]
+        return found
+
     def features(self) -> np.ndarray:
-        """One row per element: size and density of its subtree, place, siblings, and names."""
+        """One row per element: framing tags and names around it, links, size, density, place and siblings.
+
+        An element that holds the article is no frame, whatever its tag or name.
+        """
         n = len(self.tag)
-        chars, tags, links = np.zeros(n), np.ones(n), np.array(self.links, float)
+        own = np.zeros(n)
         for node, text in self.blocks:
-            chars[node] += len(text)
-        depth, framed, in_article = np.zeros(n), np.zeros(n), np.zeros(n, bool)
+            own[node] += len(text)
+        chars, tags, links = self._inside(own), self._inside(np.ones(n)), self._inside(np.array(self.links))
+        depth, by_tag, by_name, in_article = np.zeros(n), np.zeros(n), np.zeros(n), np.zeros(n, bool)
         children: list[list[int]] = [[] for _ in range(n)]
+        holds = self._around(self.article())
         for i in range(1, n):
             p = self.parent[i]
             children[p].append(i)
             depth[i] = depth[p] + 1
             in_article[i] = in_article[p] or self.tag[i] in ("article", "main")
-            frame = self.tag[i] in FRAME_TAGS or (self.tag[i] == "header" and not in_article[i])
-            framed[i] = framed[p] + frame + len(self.names[i] & FRAME_WORDS)
-        for i in range(n - 1, 0, -1):
-            p = self.parent[i]
-            chars[p], tags[p], links[p] = chars[p] + chars[i], tags[p] + tags[i], links[p] + links[i]
+            titles = self.tag[i] == "header" and (in_article[i] or self.names[i] & CONTENT_WORDS)
+            frame = self.tag[i] in FRAME_TAGS or self.tag[i] == "header" and not titles
+            by_tag[i] = by_tag[p] + (frame and not holds[i])
+            by_name[i] = by_name[p] + (0 if holds[i] else self.frames[i])
         siblings, alike = np.zeros(n), np.zeros(n)
         for kids in children:
             for i in kids:
@@ -137,8 +191,8 @@ class Page:
                 same = [i for i in kids if self.tag[i] == tag]
                 alike[same] = (len(same) - 1) / (len(kids) - 1)
         return np.column_stack([
-            np.log1p(chars), tags / (chars + 1), links / (chars + 1), depth, siblings, alike,
-            [t in CONTENT_TAGS for t in self.tag], framed, [len(x & CONTENT_WORDS) for x in self.names]])
+            by_tag, by_name, links / (chars + 1), [t in CONTENT_TAGS for t in self.tag],
+            [len(x & CONTENT_WORDS) for x in self.names], np.log1p(chars), tags / (chars + 1), depth, siblings, alike])
 
     def choose(self, logits: np.ndarray) -> np.ndarray:
         """Elements to keep: the likeliest choice in which a dropped element keeps nothing inside.
@@ -156,19 +210,35 @@ class Page:
         return kept
 
     def weak_labels(self) -> np.ndarray | None:
-        """1 for elements in, or around, the marked article outside of framing elements, else 0.
+        """1 for elements in, or around, the marked article, else 0.
 
         None for pages that mark no article, which teach nothing.
         """
-        inside = np.array([t in ("article", "main") for t in self.tag])
-        if not inside.any():
+        article = self.article()
+        if not article:
             return None
-        framed, around = self.features()[:, 7] > 0, inside.copy()
-        for i in range(1, len(inside)):
+        inside = np.arange(len(self.tag)) == article
+        for i in range(article + 1, len(inside)):
             inside[i] |= inside[self.parent[i]]
-        for i in range(len(around) - 1, 0, -1):
-            around[self.parent[i]] |= around[i]
-        return ((inside | around) & ~framed).astype(float)
+        around = self._around(article)
+        around[0] = True
+        return (inside | around).astype(float)
+
+    def examples(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """Features and labels to learn from, or None for a page that marks no article.
+
+        The article's elements come three times: as they are, and as none of the article if they stood
+        in an element with a framing tag or name. So the trees learn that comments and related stories,
+        which look like an article, are judged by what holds them.
+        """
+        labels = self.weak_labels()
+        if labels is None:
+            return None
+        own = self.features()
+        tagged, named = own[labels > 0], own[labels > 0]
+        tagged[:, BY_TAG] += 1
+        named[:, BY_NAME] += 1
+        return np.concatenate([own, tagged, named]), np.concatenate([labels, np.zeros(2 * len(tagged))])
 
 
 def learn_elements(pages: DataFrame, max_pages: int = 400) -> BoostedTrees:
@@ -181,7 +251,7 @@ def learn_elements(pages: DataFrame, max_pages: int = 400) -> BoostedTrees:
               .orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages))
     rows = sorted(pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").dropDuplicates(["page_id"])
                   .filter("html IS NOT NULL").collect())
-    known = [(page.features(), y) for page in (Page(r.html) for r in rows) if (y := page.weak_labels()) is not None]
+    known = [found for r in rows if (found := Page(r.html).examples())]
     if not known:
         return BoostedTrees(1.0)
     return fit_boosted_trees(np.concatenate([x for x, _ in known]), np.concatenate([y for _, y in known]))

@@ -181,14 +181,40 @@ def test_topics_and_words_of_a_mix(spark):
     assert {r.text: (r.topic, r.n_tokens) for r in mixing.mix_sources(docs).select("text", "mix.*").collect()} == texts
 
 
-def test_page_frames_are_left_out(spark):
+LAYOUT = ("<nav><ul><li><a>m</a></li></ul></nav><div class=ad>buy</div>"
+          "<article><h1>T</h1><p>One text.<p>Two &amp; more</article><footer>f</footer>")
+
+
+def page_model():
+    """Trees that learnt from one made-up page layout."""
+    x, y = main_text.Page(LAYOUT).examples()
+    return fit_boosted_trees(np.concatenate([x] * 30), np.concatenate([y] * 30))
+
+
+def test_page_frames_are_left_out():
     """A made-up page with kinds of frames that the learning pages lack."""
-    page = "<nav><ul><li><a>m</a></li></ul></nav><div class=ad>buy</div><article><h1>T</h1><p>One text.<p>Two &amp; more</article><footer>f</footer>"
-    known = main_text.Page(page)
-    model = fit_boosted_trees(np.concatenate([known.features()] * 30), np.concatenate([known.weak_labels()] * 30))
     other = ("<header>Site</header><div id='sidebar'><p>Side</p></div><main><p>Main <i>text</i>\n here</p>"
              "<form><p>Sign up</p></form><div class='comments'><p>I agree</p></div></main><script>var a='<p>x</p>'</script>")
-    assert main_text.extract([page, other, None], model) == ["T\nOne text.\nTwo & more", "Main text here", ""]
+    assert main_text.extract([LAYOUT, other, None], page_model()) == ["T\nOne text.\nTwo & more", "Main text here", ""]
+
+
+def test_articles_in_common_layouts():
+    """Made-up pages: names that only mention a frame, and frames that look like an article."""
+    inner = "<h1>Title</h1><p>One text.</p><p>Two.</p>"
+    post = f"<article>{inner}</article>"
+    pages = [
+        f"<div class='layout has-sidebar'>{post}<div class='sidebar'><p>side</p></div></div>",
+        f"<article class='post category-social'>{inner}</article>",
+        f"<article><header class='entry-header'><h1>Title</h1></header>{inner[14:]}</article>",
+        f"<header class='site-header'>Site</header><div class='post'><div class='entry-header'><h1>Title</h1></div>{inner[14:]}</div>",
+        f"<form id=page>{post}</form>",
+        f"{post}<section id=comments><article class='comment-body'><p>A comment that is longer than the article</p></article></section>",
+        f"<main>{post}<aside><article><h3>Card</h3></article></aside></main>",
+        f"<main>{inner}<section class='related'><article><h3>Card</h3></article></section></main>",
+        f"<div id=menu><a>x</a></div><div id=content>{inner}</div><div id=footer>f</div>",
+    ]
+    for page, text in zip(pages, main_text.extract(pages, page_model()), strict=True):
+        assert text == "Title\nOne text.\nTwo.", page
 
 
 def test_heads_may_stay_open():
