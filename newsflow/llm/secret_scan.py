@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
@@ -23,8 +24,12 @@ RULES = [  # kind, pattern, group that must have the least length, least length
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 ]
 RUN = re.compile(r"[!-~]+")
-ESCAPES = [re.compile(r"%([0-9A-Fa-f]{2})"), re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")]
+# An escape whose own first character was escaped, however often, is undone in one step.
+ESCAPES = [re.compile(r"%(?:25)*([0-9A-Fa-f]{2})"),
+           re.compile(r"\\(?:u005[Cc]|x5[Cc])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")]
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+NEXT_LINE = re.compile(r"\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=\r?\n|\Z)")
+WRAP = 40  # least width of base64 that goes on in the next line
 OPENERS = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj,
            b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
 PIECE = 4 << 20
@@ -90,6 +95,18 @@ def _unescape(run: str, escape: re.Pattern, places: Sequence[int]) -> tuple[str,
     return "".join([*parts, run[at:]]), kept
 
 
+def _base64_passages(text: str) -> Iterator[tuple[str, int, int]]:
+    """Passages of base64 with start and end; lines of equal width and a shorter last one are one passage."""
+    at = 0
+    while m := BASE64.search(text, at):
+        lines, at, width = [m[0]], m.end(), len(m[0])
+        if width >= WRAP and width % 4 == 0:
+            while len(lines[-1]) == width and lines[-1][-1] != "=" and (more := NEXT_LINE.match(text, at)) and len(more[1]) <= width:
+                lines.append(more[1])
+                at = more.end()
+        yield "".join(lines), m.start(), at
+
+
 def _unwrap(text: str, places: Sequence[int] | None, outer: tuple[int, int] | None) -> Iterator[tuple]:
     """Encoded passages of a layer: content, places of its characters or None, span, and layers opened.
 
@@ -101,14 +118,16 @@ def _unwrap(text: str, places: Sequence[int] | None, outer: tuple[int, int] | No
                 own = None if outer else places[m.start():m.end() + 1]
                 inner, kept = _unescape(m[0], escape, own or range(len(m[0]) + 1))
                 yield inner, None if outer else kept, outer, 1
-    for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+    for passage, start, end in _base64_passages(text):
+        body = passage.rstrip("=").replace("-", "+").replace("_", "/")
+        if len(body) % 4 == 1:  # a character too many, from a line that only looks like base64
+            body = body[:-1]
         try:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
         except (binascii.Error, ValueError):
             continue
         for content, depth in _contents(data):
-            yield content.decode("latin-1"), None, outer or (places[m.start()], places[m.end()]), depth + 1
+            yield content.decode("latin-1"), None, outer or (places[start], places[end]), depth + 1
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -116,7 +135,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
 
     Works off a list of layers: each layer is scanned, and its encoded passages become new
     layers. Under URL and Unicode escapes each secret has its own span, with an escaped closing quote;
-    in base64 it gets the span of the outermost base64 passage. A passage whose content was seen
+    in base64 it gets the span of the outermost base64 passage, all its lines included. A passage whose content was seen
     before is skipped, so the work ends where nothing new decodes.
     """
     text = text or ""
@@ -130,7 +149,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
             depths.pop()
             continue
         inner, places, outer, opened = layer
-        key = (inner, outer or (places[0], places[-1]))
+        key = (hashlib.blake2b(inner.encode("utf-8", "surrogatepass"), digest_size=16).digest(), outer or (places[0], places[-1]))
         if key in seen:
             continue
         seen.add(key)
@@ -151,8 +170,8 @@ def secrets(text: Column) -> Column:
 
     ``assign`` is a value given to a password, token or key name, ``access`` an access key id and
     ``hex`` a long hexadecimal string. Positions count code points, the end is exclusive.
-    ``depth`` is 0 for a secret in plain sight and else the number of layers around it; see
-    ``find_secrets`` for its span. Compressed data is read to its end, whatever its size.
+    ``depth`` is 0 for a secret in plain sight and else the number of layers around it, where repeated
+    escaping of one kind counts once; see ``find_secrets`` for its span. Compressed data is read to its end, whatever its size.
     Null and empty texts have none.
     """
     @F.pandas_udf("array<struct<kind string, start long, end long, depth int>>")

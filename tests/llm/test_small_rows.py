@@ -181,6 +181,19 @@ def test_topics_and_words_of_a_mix(spark):
     assert {r.text: (r.topic, r.n_tokens) for r in mixing.mix_sources(docs).select("text", "mix.*").collect()} == texts
 
 
+def test_secrets_in_wrapped_base64_and_long_escapes():
+    """Made-up secrets behind line breaks of a mail, and under thousands of repeated escapes."""
+    text = b"".join(b"line %d of some text\n" % i for i in range(40)) + b"password = made-up-1\n"
+    for data in (text, gzip.compress(text)):
+        for width, feed in ((64, "\n"), (76, "\r\n")):
+            code = base64.b64encode(data).decode()
+            wrapped = feed.join(code[i:i + width] for i in range(0, len(code), width))
+            found = secret_scan.find_secrets(f"see\n{wrapped}\nthanks to all")
+            assert [s[:3] for s in found] == [("assign", 4, 4 + len(wrapped))]
+    for nested in ("password%" + "25" * 150_000 + "3Dmade-up-1", "password\\" + "u005c" * 60_000 + "u003dmade-up-1"):
+        assert ("assign", 0, len(nested)) in [s[:3] for s in secret_scan.find_secrets(nested)]
+
+
 LAYOUT = ("<nav><ul><li><a>m</a></li></ul></nav><div class=ad>buy</div>"
           "<article><h1>T</h1><p>One text.<p>Two &amp; more</article><footer>f</footer>")
 
