@@ -1,5 +1,6 @@
 """Most similar articles against comparing all pairs."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -43,3 +44,15 @@ def test_copies_and_lonely_articles(spark):
     for uncommon in (1, 2, 64):
         found = {(r.news_id, r.rank): (r.other_id, r.similarity) for r in similar_articles(weights, uncommon=uncommon).collect()}
         assert found == all_pairs(weights.collect())
+
+
+def test_blocks_give_all_pairs(spark):
+    """Made-up articles over few words, many of them equally similar, in several blocks."""
+    random.seed(3)
+    texts = {i: "".join(random.choices("abcdefgh", k=random.randint(1, 6))) for i in range(60)}
+    rows = [(i, t, text.count(t), text.count(t) * (1 + ord(t) % 3)) for i, text in texts.items() for t in sorted(set(text))]
+    weights = spark.createDataFrame([(*r[:3], float(r[3])) for r in rows], "news_id long, term string, tf long, tf_idf double")
+    for uncommon in (1, 100):
+        found = {(r.news_id, r.rank): (r.other_id, r.similarity)
+                 for r in similar_articles(weights, uncommon=uncommon, block_size=9).collect()}
+        assert found == all_pairs(weights.collect())
