@@ -105,3 +105,12 @@ def test_matches_brute_force(spark, odd):
         assert r.comment_count == brute.parse_count(want["count"]), row.fetch_id
         assert r.text == "".join(want["paras"]), row.fetch_id
         assert bodies[row.fetch_id] == len(want["paras"]), row.fetch_id
+
+
+def test_refresh_extracts_fields_once(spark, small):
+    """No filter repeats the extraction of the fields that make a fetch valid."""
+    from newsflow.plans.ingest import refresh_news
+    from newsflow.sources.tables import read_table
+    refreshed = refresh_news(read_table(spark, small, "crawl_pages"), read_table(spark, small, "news"))
+    plan = refreshed._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp" in line]
