@@ -2,6 +2,7 @@
 
 import random
 
+from newsflow import jobs
 from newsflow.operators import features as T
 from newsflow.operators.topics import article_topics
 
@@ -19,3 +20,10 @@ def test_subjects_become_topics(spark):
         assert topic == found[i % 3][0]
         assert set(name.split(", ")) <= set(list(subjects.values())[i % 3])
     assert article_topics(filtered.limit(0), weights.limit(0)).collect() == []
+
+
+def test_weights_do_not_cut_texts_again(spark, small):
+    """Weights that are read several times come from written term counts and equal the others."""
+    weights = jobs._stored_weights(spark, small)
+    assert not any("news.parquet" in file for file in weights.inputFiles())
+    assert weights.exceptAll(jobs.tf_idf(spark, small)).isEmpty()
