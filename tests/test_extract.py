@@ -114,3 +114,14 @@ def test_refresh_extracts_fields_once(spark, small):
     refreshed = refresh_news(read_table(spark, small, "crawl_pages"), read_table(spark, small, "news"))
     plan = refreshed._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "regexp" in line]
+
+
+def test_many_saved_pages_share_tasks(spark, tmp_path):
+    """Made-up pages in many small files, spread over two folders."""
+    from newsflow.sources.imports import import_saved_pages
+    for i in range(600):
+        (tmp_path / str(i % 2)).mkdir(exist_ok=True)
+        (tmp_path / str(i % 2) / f"{i}.html").write_text('<h1 class="other">page</h1>')
+    found = import_saved_pages(spark, f"{tmp_path}/*")
+    assert found.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert {(r.file, r.error) for r in found.collect()} == {(f"{i}.html", "title") for i in range(600)}
