@@ -120,3 +120,12 @@ def test_person_names_against_brute_force(spark, odd):
             want.add((r.news_id, r.sentence_no, word_no, name))
     got = {(r.news_id, r.sentence_no, r.word_no, r.person) for r in names.collect()}
     assert got == want
+
+
+def test_places_of_a_long_list(spark, small, monkeypatch):
+    """First words of places are looked up inside sentences only if there are few; matches are the same."""
+    news, phrases = (read_table(spark, small, name) for name in ("news", "place_phrases"))
+    few = M.place_mentions(M.split_sentences(news), phrases)
+    monkeypatch.setattr(M, "MAX_FIRST_STEMS", 0)
+    many = M.place_mentions(M.split_sentences(news), phrases)
+    assert not few.isEmpty() and few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty()
